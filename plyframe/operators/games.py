@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class
+from plyframe.functions.pgn import tag
 from plyframe.schemas import GAME_COLUMNS
 
 SIDE_FIELDS = ["uuid", "username", "result", "rating"]
@@ -106,3 +107,12 @@ def time_class_fallback(games: DataFrame) -> DataFrame:
     """Every row with its resolved ``class`` (stated class, else rapid for ``600*``)."""
     return games.select("uuid", "time_class", "time_control",
                         game_class().alias("class"))
+
+
+def pgn_tag_columns(games: DataFrame) -> DataFrame:
+    """ECO, Opening, TimeControl and WhiteElo tags of every row with a uuid."""
+    elo = tag("pgn", "WhiteElo")
+    return games.where(F.col("uuid").isNotNull()).select(
+        "uuid", tag("pgn", "ECO").alias("eco"), tag("pgn", "Opening").alias("opening"),
+        tag("pgn", "TimeControl").alias("time_control_tag"),
+        F.when(elo.rlike("^[0-9]+$"), elo.cast("long")).alias("white_elo"))

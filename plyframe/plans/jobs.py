@@ -9,7 +9,10 @@ reproducible; pass other values to the operators directly.
 from pyspark.sql import DataFrame, SparkSession
 
 from plyframe.operators import games as g
+from plyframe.operators import mistakes as m
+from plyframe.operators import openings as o
 from plyframe.operators import ratings as r
+from plyframe.operators.games import pgn_tag_columns
 from plyframe.sources.tables import read_table
 
 AS_OF = "2024-12-31"
@@ -77,3 +80,103 @@ def player_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_streaks_job(spark: SparkSession, root: str) -> DataFrame:
     return r.activity_streaks(_games(spark, root))
+
+
+# Openings -----------------------------------------------------------------------
+
+def opening_records_job(spark: SparkSession, root: str) -> DataFrame:
+    return o.opening_records(_games(spark, root)).drop("your_result")
+
+
+def opening_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return o.opening_counts(o.opening_records(_games(spark, root)))
+
+
+def top_openings_job(spark: SparkSession, root: str) -> DataFrame:
+    return o.top_openings(_games(spark, root), k=10).select(
+        "player", "is_white", "rank", "opening", "games")
+
+
+def opening_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return o.top_openings(_games(spark, root), k=10).select(
+        "player", "is_white", "opening", "games", "rank")
+
+
+def opening_stats_by_eco_job(spark: SparkSession, root: str) -> DataFrame:
+    return o.top_openings(_games(spark, root), k=10, key="eco").select(
+        "player", "is_white", "eco", "games", "rank")
+
+
+def opening_results_job(spark: SparkSession, root: str) -> DataFrame:
+    return o.opening_results(_games(spark, root))
+
+
+def pgn_tags_job(spark: SparkSession, root: str) -> DataFrame:
+    return pgn_tag_columns(_games(spark, root))
+
+
+# Plies, scores and blunders -----------------------------------------------------
+
+def _scores(spark, root):
+    return read_table(spark, root, "ply_scores")
+
+
+def _evaluated(spark, root):
+    return m.Evaluated(_games(spark, root), _scores(spark, root))
+
+
+def explode_plies_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.explode_plies(_games(spark, root))
+
+
+def normalise_score_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.normalise_score(_scores(spark, root))
+
+
+def attach_evals_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.attach_evals(m.explode_plies(_games(spark, root)), _scores(spark, root))
+
+
+def perspective_score_job(spark: SparkSession, root: str) -> DataFrame:
+    return _evaluated(spark, root).player_drops().select(
+        "player", "uuid", "move_index", "is_white", "my_cp")
+
+
+def eval_drop_job(spark: SparkSession, root: str) -> DataFrame:
+    return _evaluated(spark, root).player_drops().select(
+        "player", "uuid", "move_index", "my_cp", "drop_cp")
+
+
+def first_blunder_job(spark: SparkSession, root: str) -> DataFrame:
+    return _evaluated(spark, root).first_blunders().select(
+        "player", "uuid", "move_index", "san", "prev_cp", "new_cp", "drop_cp")
+
+
+def mistake_records_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.mistake_records(_evaluated(spark, root).first_blunders())
+
+
+def mistake_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.mistake_counts(_evaluated(spark, root).first_blunders())
+
+
+def top_mistakes_job(spark: SparkSession, root: str) -> DataFrame:
+    counts = m.mistake_counts(_evaluated(spark, root).first_blunders())
+    return m.top_mistakes(counts, k=15).select("player", "rank", "san", "times", "avg_delta")
+
+
+def mistake_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    counts = m.mistake_counts(_evaluated(spark, root).first_blunders())
+    return m.top_mistakes(counts, k=15).select("player", "san", "times", "avg_delta", "rank")
+
+
+def blunder_timing_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.blunder_timing(_evaluated(spark, root).first_blunders())
+
+
+def blunder_rate_by_opening_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.blunder_rate_by_opening(_games(spark, root), _scores(spark, root))
+
+
+def unscored_plies_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.unscored_plies(_games(spark, root), _scores(spark, root))
