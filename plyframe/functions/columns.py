@@ -58,15 +58,15 @@ def cutoff_epoch(as_of: dt.date | str | None, days: int) -> Column:
 
 def month_key(url="url") -> Column:
     """The last two path segments of a URL joined by ``_``: ``.../2024/01`` -> ``2024_01``."""
-    u = F.regexp_replace(_c(url), "/+$", "")
-    return F.concat_ws("_", F.substring_index(F.substring_index(u, "/", -2), "/", 1),
-                       F.substring_index(u, "/", -1))
+    u = _c(url)
+    return F.concat(F.substring_index(F.substring_index(u, "/", -2), "/", 1), F.lit("_"),
+                    F.substring_index(u, "/", -1))
 
 
 def url_segment_int(url="url", from_end: int = 1) -> Column:
     """Path segment ``from_end`` from the end of a URL as an int; null unless all digits."""
     seg = F.substring_index(F.substring_index(_c(url), "/", -from_end), "/", 1)
-    return F.when(seg.rlike("^[0-9]+$"), seg.cast("int"))
+    return F.when(seg.rlike("^[0-9]+$"), seg.try_cast("int"))
 
 
 def own(is_white, white_value, black_value) -> Column:

@@ -115,4 +115,4 @@ def pgn_tag_columns(games: DataFrame) -> DataFrame:
     return games.where(F.col("uuid").isNotNull()).select(
         "uuid", tag("pgn", "ECO").alias("eco"), tag("pgn", "Opening").alias("opening"),
         tag("pgn", "TimeControl").alias("time_control_tag"),
-        F.when(elo.rlike("^[0-9]+$"), elo.cast("long")).alias("white_elo"))
+        F.when(elo.rlike("^[0-9]+$"), elo.try_cast("long")).alias("white_elo"))

@@ -7,12 +7,17 @@ reproducible; pass other values to the operators directly.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plyframe.functions.columns import month_key, url_segment_int
 
 from plyframe.operators import games as g
 from plyframe.operators import mistakes as m
 from plyframe.operators import openings as o
 from plyframe.operators import ratings as r
 from plyframe.operators.games import pgn_tag_columns
+from plyframe.plans import ingest as p
+from plyframe.sources import archives as a
 from plyframe.sources.tables import read_table
 
 AS_OF = "2024-12-31"
@@ -180,3 +185,84 @@ def blunder_rate_by_opening_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unscored_plies_job(spark: SparkSession, root: str) -> DataFrame:
     return m.unscored_plies(_games(spark, root), _scores(spark, root))
+
+
+# Archive index and payloads ----------------------------------------------------
+
+def _index(spark, root):
+    return read_table(spark, root, "archive_index")
+
+
+def _payloads(spark, root):
+    return read_table(spark, root, "archive_payloads")
+
+
+def archive_index_job(spark: SparkSession, root: str) -> DataFrame:
+    return a.archive_urls(_index(spark, root))
+
+
+def last_n_archives_job(spark: SparkSession, root: str) -> DataFrame:
+    return a.last_n_archives(_index(spark, root), n=3).select("player", "url", "rank")
+
+
+def date_range_archives_job(spark: SparkSession, root: str) -> DataFrame:
+    return a.date_range_archives(_index(spark, root), "2024_01", "2024_06")
+
+
+def index_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    return a.index_quarantine(_index(spark, root))
+
+
+def archive_refresh_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    return a.archive_refresh_plan(_index(spark, root), _games(spark, root), as_of=AS_OF)
+
+
+def archive_month_key_job(spark: SparkSession, root: str) -> DataFrame:
+    urls = _payloads(spark, root).select("url").distinct()
+    return urls.select("url", month_key("url").alias("month_key"),
+                       url_segment_int("url", 2).alias("year"),
+                       url_segment_int("url", 1).alias("month"))
+
+
+def payload_latest_fetch_job(spark: SparkSession, root: str) -> DataFrame:
+    return a.latest_payloads(_payloads(spark, root))
+
+
+def games_typed_job(spark: SparkSession, root: str) -> DataFrame:
+    return p.typed_games(a.parse_payloads(_payloads(spark, root)))
+
+
+def explode_games_job(spark: SparkSession, root: str) -> DataFrame:
+    return a.explode_games(a.parse_payloads(_payloads(spark, root)), keep=("url",)).select(
+        "url", "uuid", "end_time", "time_class", "time_control", "pgn",
+        _side_struct("white"), _side_struct("black"))
+
+
+def _side_struct(side):
+    return F.when(F.col(side).isNotNull(), F.struct(
+        *[F.col(f"{side}.{f}").alias(f) for f in ("uuid", "username", "result", "rating")])
+    ).alias(side)
+
+
+def flatten_sides_job(spark: SparkSession, root: str) -> DataFrame:
+    games = a.explode_games(a.parse_payloads(_payloads(spark, root)), keep=("url",))
+    return a.flatten_sides(games).select(
+        "url", "uuid", "white_uuid", "white_username", "white_result", "white_rating",
+        "black_uuid", "black_username", "black_result", "black_rating")
+
+
+def new_games_in_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    return p.new_games_in_payloads(_payloads(spark, root), _games(spark, root))
+
+
+def payload_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    return p.upsert_frame(_games(spark, root), a.accepted_latest(_payloads(spark, root)))
+
+
+def ingest_archives_job(spark: SparkSession, root: str) -> DataFrame:
+    """The store rows an ingest of the last three archives per player would write."""
+    return p.store_rows(p.selected_payloads(_index(spark, root), _payloads(spark, root), n=3))
+
+
+def latest_archive_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    return p.latest_snapshots(_index(spark, root), _payloads(spark, root))
