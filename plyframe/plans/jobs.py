@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from plyframe.functions.columns import month_key, url_segment_int
 
+from plyframe.operators import activity as act
+from plyframe.operators import approx as ap
 from plyframe.operators import games as g
+from plyframe.operators import graph as gr
 from plyframe.operators import mistakes as m
 from plyframe.operators import openings as o
 from plyframe.operators import ratings as r
@@ -266,3 +269,49 @@ def ingest_archives_job(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_archive_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     return p.latest_snapshots(_index(spark, root), _payloads(spark, root))
+
+
+# Activity, quality and community reports ---------------------------------------
+
+def time_class_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return act.time_class_mix(_games(spark, root))
+
+
+def monthly_active_players_job(spark: SparkSession, root: str) -> DataFrame:
+    return act.monthly_active_players(_games(spark, root))
+
+
+def result_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
+    return act.result_breakdown(_games(spark, root))
+
+
+def head_to_head_job(spark: SparkSession, root: str) -> DataFrame:
+    return act.head_to_head(_games(spark, root))
+
+
+def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:
+    return act.late_arrivals(_games(spark, root), max_lag_days=30)
+
+
+def store_validation_job(spark: SparkSession, root: str) -> DataFrame:
+    return act.store_validation(_games(spark, root))
+
+
+def games_with_registry_job(spark: SparkSession, root: str) -> DataFrame:
+    return act.games_with_registry(_games(spark, root), read_table(spark, root, "players"))
+
+
+def approx_distinct_opponents_job(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_distinct_opponents(_games(spark, root))
+
+
+def approx_rating_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_rating_quantiles(_games(spark, root))
+
+
+def approx_opening_popularity_job(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_opening_popularity(_games(spark, root))
+
+
+def opponent_components_job(spark: SparkSession, root: str) -> DataFrame:
+    return gr.opponent_components(_games(spark, root))
