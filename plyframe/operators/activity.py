@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class, utc_month
-from plyframe.operators.games import dedupe_games
+from plyframe.operators.games import as_views
 from plyframe.operators.ratings import player_view
 
 
@@ -33,7 +33,7 @@ def result_breakdown(games: DataFrame) -> DataFrame:
 
 def head_to_head(games: DataFrame) -> DataFrame:
     """Per pair of usernames who met (smaller name first): games, each side's wins, draws."""
-    dg = dedupe_games(games).where(
+    dg = as_views(games).distinct.where(
         F.col("white_username").isNotNull() & F.col("black_username").isNotNull())
     a_is_white = F.col("white_username") <= F.col("black_username")
     a_result = F.when(a_is_white, F.col("white_result")).otherwise(F.col("black_result"))
@@ -121,7 +121,7 @@ def games_with_registry(games: DataFrame, players: DataFrame) -> DataFrame:
     """Registry ids of both sides of each distinct game, matched on player uuid."""
     reg = players.where(F.col("player_uuid").isNotNull()).groupBy("player_uuid").agg(
         F.min("player_id").alias("player_id"))
-    dg = dedupe_games(games).select("uuid", "white_uuid", "black_uuid")
+    dg = as_views(games).distinct.select("uuid", "white_uuid", "black_uuid")
     w = reg.select(F.col("player_uuid").alias("white_uuid"), F.col("player_id").alias("white_id"))
     b = reg.select(F.col("player_uuid").alias("black_uuid"), F.col("player_id").alias("black_id"))
     out = dg.join(w, "white_uuid", "left").join(b, "black_uuid", "left")

@@ -62,20 +62,49 @@ def played_games(games: DataFrame, players: DataFrame) -> DataFrame:
     return sides.join(players.select("player"), "player", "left_semi")
 
 
+class GameViews:
+    """The shared views of one games table: distinct games, the player set, played games.
+
+    Reports built from the same store can share one instance, so the dedupe
+    shuffle runs once. With ``materialize`` the distinct games and players are
+    checkpointed to the session's checkpoint folder (a reliable, shared copy that
+    also cuts the lineage every later job would otherwise recompute).
+    """
+
+    def __init__(self, games: DataFrame, materialize: bool = False):
+        self.games = games
+        distinct = dedupe_games(games)
+        players = player_set(games)
+        if materialize:
+            from plyframe.session import checkpoint_dir
+
+            checkpoint_dir(games.sparkSession)
+            distinct, players = distinct.checkpoint(), players.checkpoint()
+        self.distinct = distinct
+        self.players = players
+
+    def played(self, distinct: DataFrame | None = None) -> DataFrame:
+        return played_games(self.distinct if distinct is None else distinct, self.players)
+
+
+def as_views(games) -> GameViews:
+    return games if isinstance(games, GameViews) else GameViews(games)
+
+
 def colour_flag(games: DataFrame) -> DataFrame:
     """(player, uuid, is_white) for every tracked player's played game."""
-    return played_games(dedupe_games(games), player_set(games)).select(
-        "player", "uuid", "is_white")
+    return as_views(games).played().select("player", "uuid", "is_white")
 
 
 def colour_split(games: DataFrame) -> DataFrame:
     """Per player, games played as white and as black; players without games get zeros."""
-    flags = colour_flag(games)
+    views = as_views(games)
+    flags = colour_flag(views)
     counts = flags.groupBy("player").agg(
         F.count(F.when(F.col("is_white"), 1)).alias("as_white"),
         F.count(F.when(~F.col("is_white"), 1)).alias("as_black"),
     )
-    return (player_set(games).join(counts, "player", "left")
+    return (views.players.join(counts, "player", "left")
             .select("player", F.coalesce("as_white", F.lit(0)).alias("as_white"),
                     F.coalesce("as_black", F.lit(0)).alias("as_black")))
 

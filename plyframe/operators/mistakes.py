@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plyframe.functions.columns import score_cp
 from plyframe.functions.pgn import main_line
-from plyframe.operators.games import dedupe_games, played_games, player_set
+from plyframe.operators.games import as_views
 from plyframe.operators.openings import has_text, opening_records
 
 THRESHOLD_CP = 150
@@ -25,8 +25,8 @@ def plies_of(games_one_per_uuid: DataFrame) -> DataFrame:
             .withColumn("move_index", F.col("move_index").cast("long")))
 
 
-def explode_plies(games: DataFrame) -> DataFrame:
-    return plies_of(dedupe_games(games))
+def explode_plies(games) -> DataFrame:
+    return plies_of(as_views(games).distinct)
 
 
 def best_scores(ply_scores: DataFrame) -> DataFrame:
@@ -107,10 +107,11 @@ def first_blunders(firsts: DataFrame, played: DataFrame) -> DataFrame:
 class Evaluated:
     """Shared building blocks of the blunder reports over one games and scores input."""
 
-    def __init__(self, games: DataFrame, ply_scores: DataFrame, threshold: int = THRESHOLD_CP):
+    def __init__(self, games, ply_scores: DataFrame, threshold: int = THRESHOLD_CP):
         self.threshold = threshold
-        self.games = dedupe_games(games).where(has_text())
-        self.played = played_games(self.games, player_set(games))
+        views = as_views(games)
+        self.games = views.distinct.where(has_text())
+        self.played = views.played(self.games)
         self.plies = plies_of(self.games)
         self.evals = attach_evals(self.plies, ply_scores)
         self.drops = game_drops(self.evals)
@@ -159,8 +160,9 @@ def blunder_rate_by_opening(games: DataFrame, ply_scores: DataFrame,
                             threshold: int = THRESHOLD_CP) -> DataFrame:
     """Share of each player's scored games, per opening, that contain a first blunder."""
     scored = ply_scores.select("uuid").distinct()
-    rec = opening_records(games).join(scored, "uuid", "left_semi")
-    blundered = (Evaluated(games, ply_scores, threshold).first_blunders()
+    views = as_views(games)
+    rec = opening_records(views).join(scored, "uuid", "left_semi")
+    blundered = (Evaluated(views, ply_scores, threshold).first_blunders()
                  .select("player", "uuid", F.lit(1).alias("_b")))
     return (rec.join(blundered, ["player", "uuid"], "left")
             .groupBy("player", "opening")
@@ -169,8 +171,8 @@ def blunder_rate_by_opening(games: DataFrame, ply_scores: DataFrame,
             .withColumn("rate", F.col("blundered") / F.col("scored_games")))
 
 
-def unscored_plies(games: DataFrame, ply_scores: DataFrame) -> DataFrame:
+def unscored_plies(games, ply_scores: DataFrame) -> DataFrame:
     """Plies with no stored non-null score, so a rerun scores only new work."""
     scored = (ply_scores.where(F.col("score_value").isNotNull())
               .select("uuid", "move_index").distinct())
-    return explode_plies(games).join(scored, ["uuid", "move_index"], "left_anti")
+    return plies_of(as_views(games).distinct).join(scored, ["uuid", "move_index"], "left_anti")

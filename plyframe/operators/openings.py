@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plyframe.functions.columns import DRAW_RESULTS, own
 from plyframe.functions.pgn import tag
-from plyframe.operators.games import dedupe_games, played_games, player_set
+from plyframe.operators.games import as_views
 
 
 def has_text(pgn="pgn"):
@@ -18,8 +18,8 @@ def opening_records(games: DataFrame) -> DataFrame:
 
     Tags are read from the merged game text as written; a missing header is null.
     """
-    dg = dedupe_games(games).where(has_text())
-    view = played_games(dg, player_set(games))
+    views = as_views(games)
+    view = views.played(views.distinct.where(has_text()))
     return view.select(
         "player", "uuid", "url",
         F.col("white_username").alias("white"), F.col("black_username").alias("black"),

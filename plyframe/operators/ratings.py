@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from plyframe.functions.columns import (
     cutoff_epoch, game_class, is_rapid, own, points, utc_date, utc_month,
 )
-from plyframe.operators.games import dedupe_games, played_games, player_set
+from plyframe.operators.games import as_views, played_games
 
 
-def player_view(games: DataFrame) -> DataFrame:
-    """Played games of every archive owner with own/opponent rating and result."""
-    view = played_games(dedupe_games(games), player_set(games))
+def player_view(games) -> DataFrame:
+    """Played games of every archive owner with own/opponent rating and result.
+
+    ``games`` is a store table or a shared ``GameViews``.
+    """
+    view = as_views(games).played()
     return view.select(
         "*",
         own("is_white", "white_rating", "black_rating").alias("your_rating"),
@@ -106,7 +109,7 @@ def player_summary(games: DataFrame, players: DataFrame) -> DataFrame:
     """
     tracked = players.where(F.col("tracked")).select(
         "player_id", "username", F.col("username").alias("player"))
-    view = played_games(dedupe_games(games), tracked.select("player").distinct())
+    view = played_games(as_views(games).distinct, tracked.select("player").distinct())
     view = view.select(
         "player", "is_white", "end_time", "uuid",
         own("is_white", "white_result", "black_result").alias("your_result"),

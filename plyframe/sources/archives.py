@@ -183,3 +183,18 @@ def accepted_latest(payloads: DataFrame) -> DataFrame:
     """The newest fetch of each URL, parsed; rejected ones keep their reason."""
     latest = latest_payloads(payloads).drop("fetches")
     return parse_payloads(latest).withColumn("month", month_key("url"))
+
+
+# Archive files ------------------------------------------------------------------
+
+def read_archive_files(spark, folder: str) -> DataFrame:
+    """One row per game object in every ``games_*.json`` file of ``folder``.
+
+    Files may be single-line or pretty-printed (``multiLine``); a file whose body
+    does not match the fixed schema fails the read. ``file`` is the file's name;
+    repeats across files are kept, and ``{"games": []}`` yields nothing.
+    """
+    raw = (spark.read.schema(ARCHIVE).option("multiLine", True).option("mode", "FAILFAST")
+           .option("pathGlobFilter", "games_*.json").json(folder))
+    return (raw.select(F.col("_metadata.file_name").alias("file"), F.explode("games").alias("g"))
+            .select("file", "g.*"))
