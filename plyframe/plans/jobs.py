@@ -17,6 +17,7 @@ from plyframe.operators import games as g
 from plyframe.operators import graph as gr
 from plyframe.operators import mistakes as m
 from plyframe.operators import openings as o
+from plyframe.operators import positions as pos
 from plyframe.operators import ratings as r
 from plyframe.operators.games import pgn_tag_columns
 from plyframe.plans import ingest as p
@@ -315,3 +316,16 @@ def approx_opening_popularity_job(spark: SparkSession, root: str) -> DataFrame:
 
 def opponent_components_job(spark: SparkSession, root: str) -> DataFrame:
     return gr.opponent_components(_games(spark, root))
+
+
+# Positions ----------------------------------------------------------------------
+
+def replay_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    return pos.replay_positions(_games(spark, root))
+
+
+def score_positions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct replayed positions scored with the built-in material evaluator."""
+    positions = pos.replay_positions(_games(spark, root))
+    return pos.score_positions(positions, pos.material_evaluator, depth=12,
+                               partitions=spark.sparkContext.defaultParallelism)
