@@ -76,7 +76,9 @@ def _update_game(threshold):
         for pdf in batches:
             for row in pdf.itertuples(index=False):
                 v = None if pd.isna(row.score_value) else int(row.score_value)
-                cand = (int(row.depth), int(row.scored_us), v, row.score_type)
+                at = None if pd.isna(row.scored_us) else int(row.scored_us)
+                depth = None if pd.isna(row.depth) else int(row.depth)
+                cand = (depth, at, v, row.score_type)
                 i = int(row.move_index)
                 if _better(cand, best.get(i)):
                     best[i] = cand
