@@ -4,7 +4,10 @@ The evaluation work is done per game, not per player: a game's plies are joined
 to their stored scores once, and one window over the game's plies gives the drop
 in White's view at every ply. A player's view is then a sign flip, so a game
 between two tracked players is never scanned twice. The first blunder for each
-colour is a per-game minimum, aggregated without any collect.
+colour is a per-game minimum. The players' names ride along with the plies, so
+the whole chain needs the game merge's shuffle on ``uuid`` and nothing else of
+that size: scores join per game, the window and the per-game minimum reuse the
+partitioning, and the tracked-player filter applies to the small per-game result.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,10 +21,13 @@ from plyframe.operators.openings import has_text, opening_records
 THRESHOLD_CP = 150
 
 
-def plies_of(games_one_per_uuid: DataFrame) -> DataFrame:
-    """(uuid, move_index, san) for every main-line ply of games with text."""
+def plies_of(games_one_per_uuid: DataFrame, keep=()) -> DataFrame:
+    """(uuid, move_index, san) for every main-line ply of games with text.
+
+    Columns ``keep`` of the game are carried on every ply.
+    """
     return (games_one_per_uuid.where(has_text())
-            .select("uuid", F.posexplode(main_line("pgn")).alias("move_index", "san"))
+            .select("uuid", *keep, F.posexplode(main_line("pgn")).alias("move_index", "san"))
             .withColumn("move_index", F.col("move_index").cast("long")))
 
 
@@ -47,10 +53,27 @@ def normalise_score(ply_scores: DataFrame) -> DataFrame:
     return s.withColumn("pawns", F.col("cp") / 100.0)
 
 
+def scores_by_game(ply_scores: DataFrame) -> DataFrame:
+    """Per game, a map from ply to its normalised score.
+
+    A game's map holds at most one entry per ply of that game, so it is bounded by
+    the game's length however often the plies were scored.
+    """
+    s = normalise_score(ply_scores)
+    return s.groupBy("uuid").agg(
+        F.map_from_entries(F.collect_list(F.struct("move_index", "cp"))).alias("_cp"))
+
+
 def attach_evals(plies: DataFrame, ply_scores: DataFrame) -> DataFrame:
-    """Every ply with the normalised score of the position after it (null if unscored)."""
-    scores = normalise_score(ply_scores).select("uuid", "move_index", "cp")
-    return plies.join(scores, ["uuid", "move_index"], "left")
+    """Every ply with the normalised score of the position after it (null if unscored).
+
+    Scores join on the game id alone, so plies that are already partitioned by game
+    (as they are after the game merge) keep that partitioning for the window that
+    follows; only the scores move.
+    """
+    j = plies.join(scores_by_game(ply_scores), "uuid", "left")
+    return (j.withColumn("cp", F.try_element_at(F.col("_cp"), F.col("move_index")))
+            .drop("_cp"))
 
 
 def game_drops(evals: DataFrame) -> DataFrame:
@@ -69,9 +92,21 @@ def _flip(c, is_white="is_white"):
     return F.when(F.col(is_white), c).otherwise(-c)
 
 
-def player_drops(drops: DataFrame, played: DataFrame) -> DataFrame:
+def _player_sides(df: DataFrame, players: DataFrame) -> DataFrame:
+    """Rows carrying white_username/black_username, once per tracked player on a side."""
+    white = F.col("white_username")
+    black = F.when(~F.col("black_username").eqNullSafe(white), F.col("black_username"))
+    sides = df.withColumn("_side", F.explode(F.array(
+        F.struct(white.alias("player"), F.lit(True).alias("is_white")),
+        F.struct(black.alias("player"), F.lit(False).alias("is_white")))))
+    sides = sides.select("_side.player", "_side.is_white", "*").drop("_side")
+    return sides.where(F.col("player").isNotNull()).join(
+        players.select("player"), "player", "left_semi")
+
+
+def player_drops(drops: DataFrame, players: DataFrame) -> DataFrame:
     """Game plies in each tracked player's view: ``my_cp`` and ``drop_cp``."""
-    return (drops.join(played.select("player", "uuid", "is_white"), "uuid")
+    return (_player_sides(drops, players)
             .select("player", "uuid", "move_index", "san", "is_white",
                     _flip(F.col("cp")).alias("my_cp"),
                     _flip(F.col("prev_cp")).alias("prev_cp"),
@@ -88,15 +123,17 @@ def game_first_blunders(drops: DataFrame, threshold: int = THRESHOLD_CP) -> Data
             F.col("move_index"), F.col("san"), (F.col("prev_cp") * sign).alias("prev_cp"),
             (F.col("cp") * sign).alias("new_cp"), (F.col("wdrop") * sign).alias("drop_cp"))))
 
+    keep = [c for c in ("url", "white_username", "black_username") if c in drops.columns]
     return (drops.where(F.abs("wdrop") >= threshold)
             .groupBy("uuid")
             .agg(first(F.col("wdrop") >= threshold, 1).alias("w"),
-                 first(-F.col("wdrop") >= threshold, -1).alias("b")))
+                 first(-F.col("wdrop") >= threshold, -1).alias("b"),
+                 *[F.max(c).alias(c) for c in keep]))
 
 
-def first_blunders(firsts: DataFrame, played: DataFrame) -> DataFrame:
+def first_blunders(firsts: DataFrame, players: DataFrame) -> DataFrame:
     """One row per (player, game) with a first blunder in that player's view."""
-    j = firsts.join(played.select("player", "uuid", "is_white", "url"), "uuid")
+    j = _player_sides(firsts, players)
     fb = F.when(F.col("is_white"), F.col("w")).otherwise(F.col("b"))
     return (j.select("player", "uuid", "url", "is_white", fb.alias("_f"))
             .where(F.col("_f").isNotNull())
@@ -110,17 +147,17 @@ class Evaluated:
     def __init__(self, games, ply_scores: DataFrame, threshold: int = THRESHOLD_CP):
         self.threshold = threshold
         views = as_views(games)
+        self.players = views.players
         self.games = views.distinct.where(has_text())
-        self.played = views.played(self.games)
-        self.plies = plies_of(self.games)
+        self.plies = plies_of(self.games, keep=("url", "white_username", "black_username"))
         self.evals = attach_evals(self.plies, ply_scores)
         self.drops = game_drops(self.evals)
 
     def player_drops(self) -> DataFrame:
-        return player_drops(self.drops, self.played)
+        return player_drops(self.drops, self.players)
 
     def first_blunders(self) -> DataFrame:
-        return first_blunders(game_first_blunders(self.drops, self.threshold), self.played)
+        return first_blunders(game_first_blunders(self.drops, self.threshold), self.players)
 
 
 def mistake_records(first: DataFrame) -> DataFrame:
