@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class, utc_month
-from plyframe.functions.pgn import tag
 from plyframe.operators.games import as_views
-from plyframe.operators.openings import has_text
 from plyframe.operators.ratings import player_view
 
 
@@ -46,8 +44,8 @@ def approx_opening_popularity(games: DataFrame, min_share: float = 0.02) -> Data
     every task's output to one row per pair, which is as small as a sketch of the
     same pairs would be, so the counts reported are exact.
     """
-    dg = as_views(games).distinct.where(has_text())
-    per = (dg.select(utc_month("end_time").alias("month"), tag("pgn", "Opening").alias("opening"))
+    dg = as_views(games).text("tags")
+    per = (dg.select(utc_month("end_time").alias("month"), "opening")
            .groupBy("month", "opening").agg(F.count(F.lit(1)).alias("games")))
     total = F.sum("games").over(Window.partitionBy("month"))
     return (per.withColumn("_total", total)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class
-from plyframe.functions.pgn import tag
+from plyframe.functions.pgn import main_line, tag
 from plyframe.schemas import GAME_COLUMNS
 
 SIDE_FIELDS = ["uuid", "username", "result", "rating"]
@@ -31,6 +31,51 @@ def dedupe_games(games: DataFrame, with_counts: bool = False) -> DataFrame:
     return games.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(*aggs)
 
 
+# Values derived from a game's text, by name; each maps the text column to columns.
+TEXT_VALUES = {
+    "tags": lambda pgn: {"eco_tag": tag(pgn, "ECO"), "opening": tag(pgn, "Opening")},
+    "sans": lambda pgn: {"sans": main_line(pgn)},
+}
+
+
+def dedupe_text_values(games: DataFrame, derive) -> DataFrame:
+    """Like ``dedupe_games``, with values derived from the merged text instead of the text.
+
+    ``derive`` maps the text column to a dict of named columns. The values are
+    computed on every copy before the merge, and only they and two hashes of the
+    text cross the shuffle, so the (large) text itself does not move. Copies of a
+    game almost always carry the same text; for the games whose copies differ, the
+    values are recomputed from the largest text, so the result equals deriving
+    from ``dedupe_games(...).pgn``. ``has_text`` tells whether that text is non-empty.
+    """
+    fields = [c for c in GAME_COLUMNS if c not in ("uuid", "pgn") and c in games.columns]
+    pgn = F.col("pgn")
+    has = pgn.isNotNull()
+    values = derive(pgn)
+    rows = games.where(F.col("uuid").isNotNull()).select(
+        "uuid", *fields,
+        F.when(has, F.xxhash64(pgn)).alias("_h1"), F.when(has, F.hash(pgn)).alias("_h2"),
+        F.when(has, pgn != "").alias("_text"),
+        *[F.when(has, c).alias(n) for n, c in values.items()])
+    merged = rows.groupBy("uuid").agg(
+        *[F.max(c).alias(c) for c in fields],
+        ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("_mixed"),
+        F.max("_text").alias("_text"),
+        *[F.first(n, ignorenulls=True).alias(n) for n in values])
+    mixed = merged.where(F.col("_mixed")).select("uuid")
+    exact = (games.join(mixed, "uuid", "left_semi").groupBy("uuid")
+             .agg(F.max("pgn").alias("_pgn")))
+    exact = exact.select("uuid", (F.col("_pgn") != "").alias("_x_text"),
+                         *[c.alias(f"_x_{n}") for n, c in derive(F.col("_pgn")).items()])
+    out = merged.join(exact, "uuid", "left")
+    pick = F.coalesce(F.col("_mixed"), F.lit(False))
+    return out.select(
+        "uuid", *fields,
+        F.coalesce(F.when(pick, F.col("_x_text")).otherwise(F.col("_text")), F.lit(False))
+        .alias("has_text"),
+        *[F.when(pick, F.col(f"_x_{n}")).otherwise(F.col(n)).alias(n) for n in values])
+
+
 def player_set(games: DataFrame) -> DataFrame:
     """The distinct archive owners, as column ``player``."""
     return games.select("player").where(F.col("player").isNotNull()).distinct()
@@ -82,6 +127,15 @@ class GameViews:
             distinct, players = distinct.checkpoint(), players.checkpoint()
         self.distinct = distinct
         self.players = players
+        self._materialize = materialize
+        self._text = {}
+
+    def text(self, kind: str) -> DataFrame:
+        """Distinct games that have non-empty text, with values ``kind`` of ``TEXT_VALUES``."""
+        if kind not in self._text:
+            df = dedupe_text_values(self.games, TEXT_VALUES[kind]).where(F.col("has_text"))
+            self._text[kind] = df.checkpoint() if self._materialize else df
+        return self._text[kind]
 
     def played(self, distinct: DataFrame | None = None) -> DataFrame:
         return played_games(self.distinct if distinct is None else distinct, self.players)

@@ -24,15 +24,19 @@ THRESHOLD_CP = 150
 def plies_of(games_one_per_uuid: DataFrame, keep=()) -> DataFrame:
     """(uuid, move_index, san) for every main-line ply of games with text.
 
-    Columns ``keep`` of the game are carried on every ply.
+    The input has either ``pgn`` or the token array ``sans`` (from
+    ``GameViews.text("sans")``). Columns ``keep`` of the game are carried on every ply.
     """
-    return (games_one_per_uuid.where(has_text())
-            .select("uuid", *keep, F.posexplode(main_line("pgn")).alias("move_index", "san"))
+    if "sans" in games_one_per_uuid.columns:
+        src, tokens = games_one_per_uuid, F.col("sans")
+    else:
+        src, tokens = games_one_per_uuid.where(has_text()), main_line("pgn")
+    return (src.select("uuid", *keep, F.posexplode(tokens).alias("move_index", "san"))
             .withColumn("move_index", F.col("move_index").cast("long")))
 
 
 def explode_plies(games) -> DataFrame:
-    return plies_of(as_views(games).distinct)
+    return plies_of(as_views(games).text("sans"))
 
 
 def best_scores(ply_scores: DataFrame) -> DataFrame:
@@ -148,7 +152,7 @@ class Evaluated:
         self.threshold = threshold
         views = as_views(games)
         self.players = views.players
-        self.games = views.distinct.where(has_text())
+        self.games = views.text("sans")
         self.plies = plies_of(self.games, keep=("url", "white_username", "black_username"))
         self.evals = attach_evals(self.plies, ply_scores)
         self.drops = game_drops(self.evals)
@@ -212,4 +216,4 @@ def unscored_plies(games, ply_scores: DataFrame) -> DataFrame:
     """Plies with no stored non-null score, so a rerun scores only new work."""
     scored = (ply_scores.where(F.col("score_value").isNotNull())
               .select("uuid", "move_index").distinct())
-    return plies_of(as_views(games).distinct).join(scored, ["uuid", "move_index"], "left_anti")
+    return plies_of(as_views(games).text("sans")).join(scored, ["uuid", "move_index"], "left_anti")

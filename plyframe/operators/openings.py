@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import DRAW_RESULTS, own
-from plyframe.functions.pgn import tag
 from plyframe.operators.games import as_views
 
 
@@ -17,13 +16,15 @@ def opening_records(games: DataFrame) -> DataFrame:
     """One record per (player, played game with text): both names, colour, ECO and Opening tags.
 
     Tags are read from the merged game text as written; a missing header is null.
+    They are taken from each copy before the merge, so the text never crosses a
+    shuffle (see ``dedupe_text_values``).
     """
     views = as_views(games)
-    view = views.played(views.distinct.where(has_text()))
+    view = views.played(views.text("tags"))
     return view.select(
         "player", "uuid", "url",
         F.col("white_username").alias("white"), F.col("black_username").alias("black"),
-        "is_white", tag("pgn", "ECO").alias("eco"), tag("pgn", "Opening").alias("opening"),
+        "is_white", F.col("eco_tag").alias("eco"), "opening",
         own("is_white", "white_result", "black_result").alias("your_result"),
     )
 

@@ -20,7 +20,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from plyframe.functions.columns import MATE_CP
 from plyframe.operators.games import as_views
 from plyframe.operators.mistakes import THRESHOLD_CP, plies_of
-from plyframe.operators.openings import has_text
 from plyframe.streaming.changelog import DELETED, batch_writer, ensure, read_latest
 
 GAME_RESULT = T.StructType([
@@ -97,8 +96,8 @@ def first_blunders_stream(scores: DataFrame, games: DataFrame, checkpoint: str,
     ``scores`` streams ply_scores rows; ``games`` is the static store table.
     """
     views = as_views(games)
-    played = views.played(views.distinct.where(has_text())).select("player", "uuid", "is_white")
-    plies = plies_of(views.distinct)
+    played = views.played(views.text("tags")).select("player", "uuid", "is_white")
+    plies = plies_of(views.text("sans"))
     per_game = (scores.select("uuid", "move_index", "score_type", "score_value", "depth",
                               (F.unix_micros("scored_at")).alias("scored_us"))
                 .groupBy("uuid")
