@@ -23,27 +23,23 @@ def tag(pgn, name: str) -> Column:
     return F.nullif(F.regexp_extract(_c(pgn), pattern, 1), F.lit(""))
 
 
-# Header lines, {comments}, ; comments to line end, and $n glyphs.
-_NOISE = r'(?m)^\[[^\]\r\n]*\][ \t\r]*$|\{[^}]*\}|;[^\r\n]*|\$[0-9]+'
-# Move numbers (1. and 1...) and game results.
-_NUMBERS = r'[0-9]+\.+|(?<![^\s()])(?:1-0|0-1|1/2-1/2|\*)(?![^\s()])'
+# Everything in the movetext that is not a move, removed in one pass: header lines,
+# {comments}, ; comments to line end, $n glyphs, move numbers (1. and 1...), game
+# results, and the ! and ? annotations that end a move.
+_NOT_MOVES = (r'(?m)^\[[^\]\r\n]*\][ \t\r]*$|\{[^}]*\}|;[^\r\n]*|\$[0-9]+|[0-9]+\.+'
+              r'|(?<![^\s()])(?:1-0|0-1|1/2-1/2|\*)(?![^\s()])|[!?]+(?=[\s()]|$)')
 # A move token, or a parenthesis of a side variation.
 _TOKEN = r'[()]|[^\s()]+'
 
 
-def _movetext(pgn) -> Column:
-    text = F.regexp_replace(_c(pgn), _NOISE, " ")
-    return F.regexp_replace(text, _NUMBERS, " ")
-
-
 def main_line(pgn) -> Column:
-    """Main-line move tokens in order, each with trailing ``!`` and ``?`` removed.
+    """Main-line move tokens in order, with trailing ``!`` and ``?`` removed.
 
     Side variations are dropped at any nesting depth: texts with a parenthesis are
     walked once, keeping only tokens at depth zero. Null or empty text gives an
     empty array.
     """
-    text = _movetext(F.coalesce(_c(pgn), F.lit("")))
+    text = F.regexp_replace(F.coalesce(_c(pgn), F.lit("")), _NOT_MOVES, " ")
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     depth_walk = F.aggregate(
         tokens,
@@ -54,6 +50,4 @@ def main_line(pgn) -> Column:
         .otherwise(acc),
         lambda acc: acc["out"],
     )
-    kept = F.when(F.instr(text, "(") > 0, depth_walk).otherwise(tokens)
-    cleaned = F.transform(kept, lambda t: F.regexp_replace(t, r"[!?]+$", ""))
-    return F.filter(cleaned, lambda t: t != "")
+    return F.when(F.instr(text, "(") > 0, depth_walk).otherwise(tokens)
