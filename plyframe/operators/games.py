@@ -116,10 +116,11 @@ class GameViews:
     also cuts the lineage every later job would otherwise recompute).
     """
 
-    def __init__(self, games: DataFrame, materialize: bool = False):
+    def __init__(self, games: DataFrame, materialize: bool = False,
+                 players: DataFrame | None = None):
         self.games = games
         distinct = dedupe_games(games)
-        players = player_set(games)
+        players = player_set(games) if players is None else players
         if materialize:
             from plyframe.session import checkpoint_dir
 
@@ -141,6 +142,19 @@ class GameViews:
         return played_games(self.distinct if distinct is None else distinct, self.players)
 
 
+def games_ending_since(games: DataFrame, since_epoch) -> GameViews:
+    """Views of the games whose merged ``end_time`` is at least ``since_epoch``.
+
+    A game qualifies when any copy ends at or after the cut, so every copy of the
+    qualifying games is kept (the merge is unchanged) while the rest never reach
+    the merge shuffle. The cut is a plain comparison on the stored column, so it
+    reaches the Parquet scan, and the semi-join lets Spark prune the scan with a
+    runtime filter. The player set still comes from the whole store.
+    """
+    recent = games.where(F.col("end_time") >= since_epoch).select("uuid")
+    return GameViews(games.join(recent, "uuid", "left_semi"), players=player_set(games))
+
+
 def as_views(games) -> GameViews:
     return games if isinstance(games, GameViews) else GameViews(games)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plyframe.functions.columns import (
     cutoff_epoch, game_class, is_rapid, own, points, utc_date, utc_month,
 )
-from plyframe.operators.games import as_views, played_games
+from plyframe.operators.games import GameViews, as_views, games_ending_since, played_games
 
 
 def player_view(games) -> DataFrame:
@@ -38,7 +38,9 @@ def rapid_games(games: DataFrame) -> DataFrame:
 def lookback_filter(games: DataFrame, as_of: dt.date | str | None = None,
                     days: int = 90) -> DataFrame:
     """Rapid games that ended at or after midnight UTC ``days`` before ``as_of``."""
-    return (rapid_games(games).where(F.col("end_time") >= cutoff_epoch(as_of, days))
+    cut = cutoff_epoch(as_of, days)
+    views = games if isinstance(games, GameViews) else games_ending_since(games, cut)
+    return (rapid_games(views).where(F.col("end_time") >= cut)
             .select("player", "uuid", "end_time"))
 
 
@@ -46,11 +48,14 @@ def rating_trend(games: DataFrame, as_of: dt.date | str | None = None, days: int
     """Own rating after each rapid game since midnight UTC ``days`` before ``as_of``.
 
     There is no upper bound on the date. ``rank`` orders each player's rows by
-    (end_time, uuid). After the look-back filter a player's window holds at most
+    (end_time, uuid). Only games with a copy inside the window reach the game merge
+    (``games_ending_since``), and after the filter a player's window holds at most
     ``days`` worth of games, so the per-player sort stays small.
     """
-    rows = (rapid_games(games)
-            .where(F.col("end_time") >= cutoff_epoch(as_of, days))
+    cut = cutoff_epoch(as_of, days)
+    views = games if isinstance(games, GameViews) else games_ending_since(games, cut)
+    rows = (rapid_games(views)
+            .where(F.col("end_time") >= cut)
             .select("player", "uuid", utc_date("end_time").alias("game_date"),
                     "end_time", "your_rating"))
     w = Window.partitionBy("player").orderBy("end_time", "uuid")
