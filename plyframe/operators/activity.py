@@ -67,17 +67,21 @@ def store_validation(games: DataFrame) -> DataFrame:
     """Per (player, month) of the store: rows and the count of each kind of defect.
 
     Exact repeats are found by grouping on every column (nulls compare equal),
-    which pre-aggregates on the map side; every other count is a flag summed per
-    partition key in the same pass.
+    which pre-aggregates on the map side; the game text takes part as its SHA-256
+    digest, so the text itself is not shuffled. Every other count is a flag
+    summed per partition key in the same pass.
     """
-    cols = [c for c in games.columns]
-    per_row = games.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = games.select(
+        *[c for c in games.columns if c != "pgn"],
+        F.sha2("pgn", 256).alias("_pgn_digest"),
+        (F.col("pgn").isNull() | (F.col("pgn") == "")).alias("_no_pgn"))
+    per_row = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
 
     def flagged(cond):
         return F.sum(F.when(cond, n).otherwise(0))
 
-    pgn_missing = F.col("pgn").isNull() | (F.col("pgn") == "")
+    pgn_missing = F.col("_no_pgn")
     wrong = F.col("end_time").isNotNull() & (utc_month("end_time", sep="_") != F.col("month"))
     not_part = (~F.coalesce(F.col("player") == F.col("white_username"), F.lit(False))
                 & ~F.coalesce(F.col("player") == F.col("black_username"), F.lit(False)))

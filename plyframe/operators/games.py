@@ -42,8 +42,8 @@ def dedupe_text_values(games: DataFrame, derive) -> DataFrame:
     """Like ``dedupe_games``, with values derived from the merged text instead of the text.
 
     ``derive`` maps the text column to a dict of named columns. The values are
-    computed on every copy before the merge, and only they and two hashes of the
-    text cross the shuffle, so the (large) text itself does not move. Copies of a
+    computed on every copy before the merge, and only they and a SHA-256 digest of
+    the text cross the shuffle, so the (large) text itself does not move. Copies of a
     game almost always carry the same text; for the games whose copies differ, the
     values are recomputed from the largest text, so the result equals deriving
     from ``dedupe_games(...).pgn``. ``has_text`` tells whether that text is non-empty.
@@ -54,12 +54,12 @@ def dedupe_text_values(games: DataFrame, derive) -> DataFrame:
     values = derive(pgn)
     rows = games.where(F.col("uuid").isNotNull()).select(
         "uuid", *fields,
-        F.when(has, F.xxhash64(pgn)).alias("_h1"), F.when(has, F.hash(pgn)).alias("_h2"),
+        F.sha2(pgn, 256).alias("_h"),
         F.when(has, pgn != "").alias("_text"),
         *[F.when(has, c).alias(n) for n, c in values.items()])
     merged = rows.groupBy("uuid").agg(
         *[F.max(c).alias(c) for c in fields],
-        ((F.min("_h1") != F.max("_h1")) | (F.min("_h2") != F.max("_h2"))).alias("_mixed"),
+        (F.min("_h") != F.max("_h")).alias("_mixed"),
         F.max("_text").alias("_text"),
         *[F.first(n, ignorenulls=True).alias(n) for n in values])
     mixed = merged.where(F.col("_mixed")).select("uuid")

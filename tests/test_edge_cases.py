@@ -138,6 +138,7 @@ def test_last_n_is_string_order(spark):
 
 
 def test_payload_validation(spark):
+    # Made-up payloads for the test, including a mistyped and a truncated body.
     ok = {"games": [{"uuid": "a", "white": {"rating": 1500}, "accuracies": {"white": 1}}]}
     typed = {"games": [{"uuid": "b", "white": {"rating": "1500"}}]}
     pretty = json.dumps({"games": [{"uuid": "c"}, {"uuid": "d"}]}, indent=2)

@@ -74,6 +74,7 @@ def test_first_blunders_follow_rescores(spark, scratch_dir):
 
 
 def test_payload_stream_keeps_newest_accepted_month(spark, scratch_dir):
+    # Made-up payloads for the test; the third has a mistyped end_time.
     url = "https://h/pub/player/p/games/2024/01"
     rows = [(url, "p", "2024-02-01 00:00:00", 200, '{"games": [{"uuid": "old"}]}', 1),
             (url, "p", "2024-03-01 00:00:00", 200, '{"games": [{"uuid": "new"}]}', 1),
