@@ -119,18 +119,36 @@ class GameViews:
     def __init__(self, games: DataFrame, materialize: bool = False,
                  players: DataFrame | None = None):
         self.games = games
-        distinct = dedupe_games(games)
-        players = player_set(games) if players is None else players
+        self._materialize = materialize
         if materialize:
             from plyframe.session import checkpoint_dir
 
             checkpoint_dir(games.sparkSession)
-            distinct, players = distinct.checkpoint(), players.checkpoint()
-        self.distinct = distinct
-        self.players = players
-        self._materialize = materialize
+        self._distinct = None
+        self._players = players
         self._text = {}
 
+    @property
+    def distinct(self) -> DataFrame:
+        """One row per game (``dedupe_games``). When materialized, the merged text is
+        left out of the checkpoint: text-based reports use ``text()`` instead."""
+        if self._distinct is None:
+            if self._materialize:
+                self._distinct = dedupe_games(self.games.drop("pgn")).checkpoint()
+            else:
+                self._distinct = dedupe_games(self.games)
+        return self._distinct
+
+    @property
+    def players(self) -> DataFrame:
+        if self._players is None:
+            p = player_set(self.games)
+            self._players = p.checkpoint() if self._materialize else p
+        return self._players
+
+    def played(self, distinct: DataFrame | None = None) -> DataFrame:
+        return played_games(self.distinct if distinct is None else distinct, self.players)
+
     def text(self, kind: str) -> DataFrame:
         """Distinct games that have non-empty text, with values ``kind`` of ``TEXT_VALUES``."""
         if kind not in self._text:

@@ -22,29 +22,23 @@ def partition_dir_value(value: str) -> str:
     return "".join(f"%{ord(c):02X}" if (c in _ESCAPED or ord(c) < 0x20) else c for c in value)
 
 
-def write_store(rows: DataFrame, path: str, replace: DataFrame | None = None,
+def write_store(rows: DataFrame, path: str, empty_months: DataFrame | None = None,
                 rows_per_file: int = 500_000) -> None:
     """Write store rows, replacing only the (player, month) partitions they carry.
 
-    ``replace`` (columns player, month) names months to replace even when ``rows``
-    has none for them; those are left as empty partitions. Rows are spread over
-    ``ceil(rows_in_month / rows_per_file)`` writer tasks per month, so a very busy
-    player-month is written in parallel instead of by one task.
+    ``empty_months`` (columns player, month) names months that are replaced by
+    nothing: the new data for them has no rows, and they are left as empty
+    partitions. Rows are rebalanced on
+    (player, month): adaptive execution splits a very busy player-month over
+    several writer tasks and merges small ones, and ``rows_per_file`` caps file size.
     """
     rows = rows.select(*[f.name for f in STORE.fields])
-    sizes = rows.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file)))
-    spread = (rows.join(sizes, PARTITIONS)
-              .withColumn("_salt", F.pmod(F.xxhash64("uuid", "end_time", "url"), buckets))
-              .repartition(*PARTITIONS, "_salt")
-              .drop("_n", "_salt"))
-    (spread.write.mode("overwrite")
+    (rows.hint("rebalance", *PARTITIONS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", rows_per_file)
      .partitionBy(*PARTITIONS).parquet(path))
-    if replace is not None:
-        emptied = (replace.select(*PARTITIONS).distinct()
-                   .join(rows.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti"))
+    if empty_months is not None:
+        emptied = empty_months.select(*PARTITIONS).distinct()
         spark = rows.sparkSession
         empty_schema = T.StructType([f for f in STORE.fields if f.name not in PARTITIONS])
         # One small write per emptied month; these are months, not rows.

@@ -46,7 +46,10 @@ def payload_ingest_stream(payloads: DataFrame, checkpoint: str, store_path: str,
         winners = parsed.join(newer, ["player", "month", "fetched_at"]).where(
             F.sha2("body", 256) == F.col("digest")).select(*parsed.columns).dropDuplicates(
             ["player", "month"])
-        write_store(store_rows(winners), store_path, replace=newer.select("player", "month"))
+        winners = winners.persist()
+        empties = winners.where(F.size("games") == 0).select("player", "month")
+        write_store(store_rows(winners), store_path, empty_months=empties)
+        winners.unpersist()
         batch_writer(manifest_path)(newer, batch_id)
         newer.unpersist()
         parsed.unpersist()

@@ -181,7 +181,7 @@ def test_store_replaces_only_written_months(spark, scratch_dir):
     got = {(x.player, x.month, x.url) for x in read_store(spark, store).collect()}
     assert got == {("007", "2024_01", "new"), ("007", "2024_02", "u/b")}
     empty = spark.createDataFrame([("007", "2024_02")], "player string, month string")
-    write_store(again.limit(0).drop("fetched_at"), store, replace=empty)
+    write_store(again.limit(0).drop("fetched_at"), store, empty_months=empty)
     got = {(x.player, x.month) for x in read_store(spark, store).collect()}
     assert got == {("007", "2024_01")}
     write_store(again.drop("fetched_at"), store)

@@ -92,3 +92,25 @@ def test_defect_report_fails_above_limit(spark, scratch_dir):
     write_defect_report(report, os.path.join(scratch_dir, "ok"), {"repeats": 1})
     with pytest.raises(StoreCheckFailed):
         write_defect_report(report, os.path.join(scratch_dir, "bad"), {"null_uuid": 1})
+
+
+def test_reports_from_records_equal_direct_reports(spark, scratch_dir):
+    from plyframe.operators.games import GameViews
+    from plyframe.plans import report as rp
+    from plyframe.schemas import MISTAKE_RECORD, OPENING_RECORD
+    from plyframe.sources.store import read_jsonl
+    from plyframe.sources.tables import read_table
+
+    from compare import assert_same
+    from conftest import data_root
+
+    games = read_table(spark, data_root("sf0.001"), "games")
+    scores = read_table(spark, data_root("sf0.001"), "ply_scores")
+    views = GameViews(games, materialize=True)
+    paths = rp.write_records(views, scores, scratch_dir)
+    got = rp.build_reports_from_records(
+        views, read_jsonl(spark, paths["openings"], OPENING_RECORD),
+        read_jsonl(spark, paths["mistakes"], MISTAKE_RECORD), as_of="2024-12-31")
+    want = rp.build_reports(games, scores, as_of="2024-12-31")
+    for name in rp.REPORTS:
+        assert_same(got[name], want[name].toPandas())
