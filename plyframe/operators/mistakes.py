@@ -13,7 +13,7 @@ partitioning, and the tracked-player filter applies to the small per-game result
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyframe.functions.columns import score_cp
+from plyframe.functions.columns import game_class, score_cp
 from plyframe.functions.pgn import main_line
 from plyframe.operators.games import as_views
 from plyframe.operators.openings import has_text, opening_records
@@ -212,6 +212,24 @@ def blunder_rate_by_opening(games: DataFrame, ply_scores: DataFrame,
             .withColumn("rate", F.col("blundered") / F.col("scored_games")))
 
 
+def blunder_rate_by_time_class(games, ply_scores: DataFrame,
+                               threshold: int = THRESHOLD_CP) -> DataFrame:
+    """Share of each player's scored games, per resolved time class, with a first blunder.
+
+    The class is the stated one, else ``rapid`` for a ``600*`` control, else ``unknown``.
+    """
+    views = as_views(games)
+    scored = ply_scores.select("uuid").distinct()
+    played = (views.played(views.text("tags")).join(scored, "uuid", "left_semi")
+              .select("player", "uuid", game_class(otherwise="unknown").alias("class")))
+    blundered = (Evaluated(views, ply_scores, threshold).first_blunders()
+                 .select("player", "uuid", F.lit(1).alias("_b")))
+    return (played.join(blundered, ["player", "uuid"], "left")
+            .groupBy("player", "class")
+            .agg(F.count(F.lit(1)).alias("scored_games"), F.count("_b").alias("blundered"))
+            .withColumn("rate", F.col("blundered") / F.col("scored_games")))
+
+
 def unscored_plies(games, ply_scores: DataFrame) -> DataFrame:
     """Plies with no stored non-null score, so a rerun scores only new work."""
     scored = (ply_scores.where(F.col("score_value").isNotNull())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyframe.functions.columns import DRAW_RESULTS, own
+from plyframe.functions.columns import DRAW_RESULTS, own, utc_month
 from plyframe.operators.games import as_views
 
 
@@ -25,7 +25,7 @@ def opening_records(games: DataFrame) -> DataFrame:
         "player", "uuid", "url",
         F.col("white_username").alias("white"), F.col("black_username").alias("black"),
         "is_white", F.col("eco_tag").alias("eco"), "opening",
-        own("is_white", "white_result", "black_result").alias("your_result"),
+        own("is_white", "white_result", "black_result").alias("your_result"), "end_time",
     )
 
 
@@ -52,14 +52,21 @@ def top_openings(games: DataFrame, k: int = 10, key: str = "opening") -> DataFra
     return top_k(counts, ["player", "is_white"], "games", key, k)
 
 
-def opening_results(games: DataFrame) -> DataFrame:
-    """Per player, colour and opening: wins, draws, losses and the score share."""
+def opening_results(games: DataFrame, by_month: bool = False) -> DataFrame:
+    """Per player, colour and opening: wins, draws, losses and the score share.
+
+    With ``by_month`` the groups are also split by the UTC month of the game's end.
+    """
     rec = opening_records(games)
+    keys = ["player", "is_white", "opening"]
+    if by_month:
+        rec = rec.withColumn("month", utc_month("end_time"))
+        keys.append("month")
     res = F.col("your_result")
     wins = F.count(F.when(res == "win", 1))
     draws = F.count(F.when(res.isin(DRAW_RESULTS), 1))
     losses = F.count(F.when(res.isNotNull() & (res != "win") & ~res.isin(DRAW_RESULTS), 1))
-    out = rec.groupBy("player", "is_white", "opening").agg(
+    out = rec.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("games"), wins.alias("wins"), draws.alias("draws"),
         losses.alias("losses"))
     decided = F.col("wins") + F.col("draws") + F.col("losses")

@@ -94,7 +94,12 @@ def activity_streaks_job(spark: SparkSession, root: str) -> DataFrame:
 # Openings -----------------------------------------------------------------------
 
 def opening_records_job(spark: SparkSession, root: str) -> DataFrame:
-    return o.opening_records(_games(spark, root)).drop("your_result")
+    return o.opening_records(_games(spark, root)).drop("your_result", "end_time")
+
+
+def opening_score_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    return o.opening_results(_games(spark, root), by_month=True).select(
+        "player", "is_white", "opening", "month", "games", "wins", "draws", "losses", "score")
 
 
 def opening_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -187,6 +192,10 @@ def blunder_rate_by_opening_job(spark: SparkSession, root: str) -> DataFrame:
     return m.blunder_rate_by_opening(_games(spark, root), _scores(spark, root))
 
 
+def blunder_rate_by_time_class_job(spark: SparkSession, root: str) -> DataFrame:
+    return m.blunder_rate_by_time_class(_games(spark, root), _scores(spark, root))
+
+
 def unscored_plies_job(spark: SparkSession, root: str) -> DataFrame:
     return m.unscored_plies(_games(spark, root), _scores(spark, root))
 

@@ -30,6 +30,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming state write below it, so that a lost
     executor never takes the only copy with it.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
