@@ -6,7 +6,6 @@ declared as replaced even though the new batch has no rows for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plyframe.schemas import STORE
