@@ -49,8 +49,8 @@ def rating_trend(games: DataFrame, as_of: dt.date | str | None = None, days: int
 
     There is no upper bound on the date. ``rank`` orders each player's rows by
     (end_time, uuid). Only games with a copy inside the window reach the game merge
-    (``games_ending_since``), and after the filter a player's window holds at most
-    ``days`` worth of games, so the per-player sort stays small.
+    (``games_ending_since``), and the ranking is done per player and day
+    (``rank_by_day``), so a very busy player is not ranked in one task.
     """
     cut = cutoff_epoch(as_of, days)
     views = games if isinstance(games, GameViews) else games_ending_since(games, cut)
@@ -58,8 +58,25 @@ def rating_trend(games: DataFrame, as_of: dt.date | str | None = None, days: int
             .where(F.col("end_time") >= cut)
             .select("player", "uuid", utc_date("end_time").alias("game_date"),
                     "end_time", "your_rating"))
-    w = Window.partitionBy("player").orderBy("end_time", "uuid")
-    return rows.withColumn("rank", F.row_number().over(w))
+    return rank_by_day(rows, "player", "game_date", ["end_time", "uuid"])
+
+
+def rank_by_day(rows: DataFrame, group: str, day: str, order: list[str]) -> DataFrame:
+    """Number each group's rows from 1 in ``order`` (whose first column orders ``day``).
+
+    Rows are ranked within (group, day) and shifted by the row count of the group's
+    earlier days, taken from a small per-day count table. No task ever holds a
+    whole group, so one very busy player is spread over as many tasks as days.
+    """
+    per_day = rows.groupBy(group, day).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(group, day, F.coalesce(F.sum("_n").over(before), F.lit(0))
+                             .alias("_offset"))
+    within = Window.partitionBy(group, day).orderBy(*order)
+    return (rows.withColumn("_r", F.row_number().over(within))
+            .join(offsets, [group, day])
+            .withColumn("rank", (F.col("_offset") + F.col("_r")).cast("int"))
+            .drop("_r", "_offset"))
 
 
 def rating_daily_summary(games: DataFrame) -> DataFrame:

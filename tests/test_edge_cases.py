@@ -218,3 +218,21 @@ def test_text_values_follow_the_largest_text(spark):
     assert got["a"] == (True, "Beta", ["d4", "d5"])
     assert got["b"] == (True, "Alpha", ["e4"])
     assert got["c"][0] is False
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),
+                          st.integers(0, 5 * 86400), st.text("xyz", min_size=1, max_size=3)),
+                min_size=1, max_size=40, unique_by=lambda t: (t[0], t[2])))
+def test_rank_by_day_equals_a_group_wide_rank(spark, rows):
+    from pyspark.sql import Window
+
+    from plyframe.functions.columns import utc_date
+
+    df = spark.createDataFrame(rows, "player string, end_time long, uuid string").withColumn(
+        "day", utc_date("end_time"))
+    got = {(x.player, x.uuid): x.rank for x in
+           r.rank_by_day(df, "player", "day", ["end_time", "uuid"]).collect()}
+    w = Window.partitionBy("player").orderBy("end_time", "uuid")
+    want = {(x.player, x.uuid): x.rank for x in df.withColumn("rank", F.row_number().over(w)).collect()}
+    assert got == want
