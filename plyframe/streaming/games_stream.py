@@ -114,17 +114,25 @@ FEED_SCHEMA = T.StructType([
     T.StructField("white_username", T.StringType()), T.StructField("black_username", T.StringType())])
 
 
+_FEED_ORDER = ["fetched_at", "player", "end_time", "white_username", "black_username"]
+
+
 def _first_arrival(key, batches, state):
-    """Emit a game's earliest copy the first time the game is seen; remember it."""
+    """Emit a game's earliest copy the first time the game is seen; remember it.
+
+    The copies arrive in Arrow chunks; only the earliest row so far is kept, so a
+    game with very many copies never sits in memory whole.
+    """
     if state.exists:
         for _ in batches:
             pass
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    order = ["fetched_at", "player", "end_time", "white_username", "black_username"]
-    first = pdf.sort_values(order, kind="mergesort", na_position="last").head(1)
+    best = None
+    for pdf in batches:
+        cand = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+        best = cand.sort_values(_FEED_ORDER, kind="mergesort", na_position="last").head(1)
     state.update((True,))
-    yield first[FEED_SCHEMA.fieldNames()]
+    yield best[FEED_SCHEMA.fieldNames()]
 
 
 def new_game_feed(rows: DataFrame, checkpoint: str, out: str) -> None:
