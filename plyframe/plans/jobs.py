@@ -338,3 +338,7 @@ def score_positions_job(spark: SparkSession, root: str) -> DataFrame:
     positions = pos.replay_positions(_games(spark, root))
     return pos.score_positions(positions, pos.material_evaluator, depth=12,
                                partitions=spark.sparkContext.defaultParallelism)
+
+
+def rating_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return r.rating_forecast(_games(spark, root), horizon_days=30)
