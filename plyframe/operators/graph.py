@@ -25,25 +25,30 @@ def opponent_nodes(games: DataFrame) -> DataFrame:
 def opponent_components(games: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Each username with its component (smallest name reachable) and the component size.
 
-    Min-label propagation: every round each node takes the smallest label among
-    itself and its neighbours, until no label changes. Edges are deduplicated
-    first, so a pair that met a thousand times is one edge; each round is one join
-    and one partially aggregated ``min``. Labels are checkpointed every round into
-    the session's checkpoint folder, which keeps the plan short and lets a lost
-    executor recompute only the last round.
+    Min-label propagation from a frontier: every node starts labelled with itself;
+    each round, only nodes whose label dropped in the previous round offer it to
+    their neighbours, and a node keeps the smallest label it has seen. Rounds stop
+    when no label changes. Edges are deduplicated first, so a pair that met a
+    thousand times is one edge; each round joins the edges with the (shrinking)
+    frontier and takes a partially aggregated ``min``. Labels are checkpointed
+    every round into the session's checkpoint folder, which keeps the plan short
+    and lets a lost executor recompute only the last round.
     """
     checkpoint_dir(games.sparkSession)
     edges = opponent_edges(games).checkpoint()
     labels = opponent_nodes(games).select("username", F.col("username").alias("component")).checkpoint()
+    frontier = labels
     for _ in range(max_rounds):
-        offered = (edges.join(labels.withColumnRenamed("username", "a"), "a")
-                   .select(F.col("b").alias("username"), "component"))
-        new = (labels.unionByName(offered).groupBy("username")
-               .agg(F.min("component").alias("component"))).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("component", "_old"), "username")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
+        offered = (edges.join(frontier.withColumnRenamed("username", "a"), "a")
+                   .groupBy(F.col("b").alias("username"))
+                   .agg(F.min("component").alias("_offer")))
+        joined = labels.join(offered, "username", "left")
+        better = F.col("_offer").isNotNull() & (F.col("_offer") < F.col("component"))
+        step = joined.select("username", F.when(better, F.col("_offer")).otherwise(F.col("component"))
+                             .alias("component"), better.alias("_changed")).checkpoint()
+        frontier = step.where(F.col("_changed")).select("username", "component")
+        labels = step.select("username", "component")
+        if frontier.limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
