@@ -15,6 +15,7 @@ from plyframe.functions.pgn import main_line, tag
 from plyframe.schemas import GAME_COLUMNS
 from plyframe.session import checkpoint_dir
 
+
 def dedupe_games(games: DataFrame, with_counts: bool = False) -> DataFrame:
     """One row per non-null ``uuid``; each field is its largest non-null value.
 

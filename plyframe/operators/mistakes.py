@@ -18,6 +18,7 @@ from plyframe.functions.pgn import main_line
 from plyframe.operators.games import as_views
 from plyframe.operators.openings import has_text, opening_records
 
+
 THRESHOLD_CP = 150
 
 

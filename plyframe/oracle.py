@@ -7,6 +7,7 @@ independent statement of the results, used to test the Spark jobs.
 
 from pathlib import Path
 
+
 _ROOT = Path(__file__).resolve().parent
 
 

@@ -24,6 +24,7 @@ from plyframe.plans import ingest as p
 from plyframe.sources import archives as a
 from plyframe.sources.tables import read_table
 
+
 AS_OF = "2024-12-31"
 
 

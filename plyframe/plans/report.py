@@ -16,6 +16,7 @@ from plyframe.plans.ingest import ingest_archives
 from plyframe.schemas import MISTAKE_RECORD, OPENING_RECORD
 from plyframe.sources.store import read_jsonl, read_store, write_jsonl, write_reports
 
+
 REPORTS = ["rating_trend", "white_openings", "black_openings", "mistakes"]
 
 

@@ -8,6 +8,7 @@ shuffle partitions) and a UTC session time zone for any timestamp rendering.
 
 from pyspark.sql import SparkSession
 
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from plyframe.functions.columns import month_key
 from plyframe.schemas import ARCHIVE, ARCHIVE_INDEX, GAME_COLUMNS
 
+
 _CORRUPT = "_corrupt"
 
 

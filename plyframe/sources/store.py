@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from plyframe.schemas import STORE
 
+
 PARTITIONS = ["player", "month"]
 
 # Characters Spark percent-encodes in partition folder names.

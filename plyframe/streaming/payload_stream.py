@@ -17,6 +17,7 @@ from plyframe.sources import archives as a
 from plyframe.sources.store import write_store
 from plyframe.streaming.changelog import batch_writer, ensure, read_latest
 
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("player", T.StringType()), T.StructField("month", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()), T.StructField("digest", T.StringType()),

@@ -22,6 +22,7 @@ from plyframe.operators.games import as_views
 from plyframe.operators.mistakes import THRESHOLD_CP, plies_of
 from plyframe.streaming.changelog import DELETED, batch_writer, ensure, read_latest
 
+
 GAME_RESULT = T.StructType([
     T.StructField("uuid", T.StringType()),
     T.StructField("w_move", T.LongType()), T.StructField("w_drop", T.LongType()),

@@ -17,6 +17,7 @@ from plyframe.sources import archives as a
 from plyframe.sources.store import read_jsonl, read_store, write_jsonl, write_store
 from plyframe.streaming.scores_stream import first_drops
 
+
 MOVES = "1. e4 e5 2. Nf3 Nc6 3. Bc4 Bc5 4. O-O Nf6 *"
 SANS = ["e4", "e5", "Nf3", "Nc6", "Bc4", "Bc5", "O-O", "Nf6"]
 

@@ -10,6 +10,7 @@ from plyframe.sources.tables import table_path
 from compare import assert_same
 from conftest import data_root
 
+
 TABLES = ["games", "players", "archive_index", "archive_payloads", "ply_scores"]
 STATEMENTS = load_all()
 

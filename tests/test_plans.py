@@ -8,6 +8,7 @@ from plyframe.plans import jobs
 
 from conftest import data_root
 
+
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
 

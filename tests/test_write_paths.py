@@ -11,6 +11,7 @@ from plyframe.plans.ingest import ingest_archives, latest_snapshots, payload_ups
 from plyframe.schemas import TABLES
 from plyframe.sources.store import read_store, write_snapshots, write_store
 
+
 BASE = "https://h/pub/player/p/games/"
 
 
