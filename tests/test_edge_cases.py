@@ -237,3 +237,23 @@ def test_rank_by_day_equals_a_group_wide_rank(spark, rows):
     w = Window.partitionBy("player").orderBy("end_time", "uuid")
     want = {(x.player, x.uuid): x.rank for x in df.withColumn("rank", F.row_number().over(w)).collect()}
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning_or_order(spark):
+    from compare import assert_same
+    from conftest import data_root
+
+    from plyframe.operators import openings as o
+    from plyframe.sources.tables import read_table
+
+    games = read_table(spark, data_root("odd"), "games")
+    scores = read_table(spark, data_root("odd"), "ply_scores")
+    shuffled = games.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+    scores2 = scores.repartition(5, F.rand(seed=7))
+    cases = [
+        (lambda g, s: r.rating_trend(g, as_of="2024-12-31")),
+        (lambda g, s: o.top_openings(g, k=10)),
+        (lambda g, s: m.top_mistakes(m.mistake_counts(m.Evaluated(g, s).first_blunders()))),
+    ]
+    for make in cases:
+        assert_same(make(shuffled, scores2), make(games, scores).toPandas())
