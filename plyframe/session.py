@@ -3,7 +3,8 @@
 The jobs never create a session themselves; callers pass one. ``recommended_conf``
 lists the settings that matter for them: adaptive execution (runtime broadcast of
 small join sides, skew splitting for a hot player's partition, coalescing of tiny
-shuffle partitions) and a UTC session time zone for any timestamp rendering.
+shuffle partitions), a UTC session time zone for any timestamp rendering, and the
+RocksDB state store for the streams.
 """
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state (seen games, per-game scores) grows with the data: keep it in
+    # RocksDB on local disk rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
