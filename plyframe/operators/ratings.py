@@ -75,8 +75,7 @@ def rank_by_day(rows: DataFrame, group: str, day: str, order: list[str]) -> Data
     within = Window.partitionBy(group, day).orderBy(*order)
     return (rows.withColumn("_r", F.row_number().over(within))
             .join(offsets, [group, day])
-            .withColumn("rank", (F.col("_offset") + F.col("_r")).cast("int"))
-            .drop("_r", "_offset"))
+            .select(*rows.columns, (F.col("_offset") + F.col("_r")).cast("int").alias("rank")))
 
 
 def rating_daily_summary(games: DataFrame) -> DataFrame:
