@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.session import checkpoint_dir
+from plyframe.operators.components import connected_components
 
 
 def opponent_edges(games: DataFrame) -> DataFrame:
-    """Distinct undirected edges (both directions) between differing, non-null usernames."""
-    pairs = (games.where(F.col("white_username").isNotNull() & F.col("black_username").isNotNull()
-                         & (F.col("white_username") != F.col("black_username")))
-             .select(F.least("white_username", "black_username").alias("a"),
-                     F.greatest("white_username", "black_username").alias("b"))
-             .distinct())
-    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    """Distinct undirected edges ``(a, b)``, a < b, between differing, non-null usernames."""
+    return (games.where(F.col("white_username").isNotNull() & F.col("black_username").isNotNull()
+                        & (F.col("white_username") != F.col("black_username")))
+            .select(F.least("white_username", "black_username").alias("a"),
+                    F.greatest("white_username", "black_username").alias("b"))
+            .distinct())
 
 
 def opponent_nodes(games: DataFrame) -> DataFrame:
@@ -22,35 +21,15 @@ def opponent_nodes(games: DataFrame) -> DataFrame:
     return names.where(F.col("username").isNotNull()).distinct()
 
 
-def opponent_components(games: DataFrame, max_rounds: int = 200) -> DataFrame:
+def opponent_components(games: DataFrame) -> DataFrame:
     """Each username with its component (smallest name reachable) and the component size.
 
-    Min-label propagation from a frontier: every node starts labelled with itself;
-    each round, only nodes whose label dropped in the previous round offer it to
-    their neighbours, and a node keeps the smallest label it has seen. Rounds stop
-    when no label changes. Edges are deduplicated first, so a pair that met a
-    thousand times is one edge; each round joins the edges with the (shrinking)
-    frontier and takes a partially aggregated ``min``. Labels are checkpointed
-    every round into the session's checkpoint folder, which keeps the plan short
-    and lets a lost executor recompute only the last round.
+    A pair that met a thousand times is one edge. Names that never met another
+    player are components of their own. Sizes are counted first and joined back, one
+    row per component.
     """
-    checkpoint_dir(games.sparkSession)
-    edges = opponent_edges(games).checkpoint()
-    labels = opponent_nodes(games).select("username", F.col("username").alias("component")).checkpoint()
-    frontier = labels
-    for _ in range(max_rounds):
-        offered = (edges.join(frontier.withColumnRenamed("username", "a"), "a")
-                   .groupBy(F.col("b").alias("username"))
-                   .agg(F.min("component").alias("_offer")))
-        joined = labels.join(offered, "username", "left")
-        better = F.col("_offer").isNotNull() & (F.col("_offer") < F.col("component"))
-        step = joined.select("username", F.when(better, F.col("_offer")).otherwise(F.col("component"))
-                             .alias("component"), better.alias("_changed")).checkpoint()
-        frontier = step.where(F.col("_changed")).select("username", "component")
-        labels = step.select("username", "component")
-        if frontier.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    grouped = connected_components(opponent_edges(games))
+    labels = (opponent_nodes(games).join(grouped.withColumnRenamed("node", "username"), "username", "left")
+              .select("username", F.coalesce("component", "username").alias("component")))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("username", "component", "size")
