@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbourhood is ever gathered. Edges are checkpointed each round.
     """
     checkpoint_dir(edges.sparkSession)
-    ends = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    ends = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
     nodes = ends.select(F.col("a").alias("node")).union(ends.select("b")).distinct()
     links = _oriented(ends.where(F.col("a") != F.col("b")), "a", "b").checkpoint()
     state = _state(links)
