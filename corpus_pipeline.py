@@ -1,19 +1,57 @@
-"""From raw documents to packed training sequences, one stage after the other."""
+"""From raw documents to packed training sequences, one stage after the other.
+
+Every stage works on all documents that the one before it kept. All but the last return
+the columns of ``documents``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plyframe.llm import simhash_dedup
+from plyframe.llm import language_id, packing, quality, simhash_dedup, substring_dedup, vocabulary
 from plyframe.llm.corpus import documents
 from plyframe.llm.storage import stored
 
 
+#: Below this score a text is like none of the learned languages.
+MIN_LANGUAGE_SCORE = 0.4
+
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without letters and those written in no language that the labels cover."""
+    found = language_id.language(F.col("text"), language_id.train(docs))
+    return (docs.withColumn("_language", found)
+            .where((F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SCORE))
+            .select(*docs.columns))
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that fail the quality rules: too short, or repeating themselves."""
+    return quality.with_quality(docs).where("quality.kept").select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return simhash_dedup.drop_near_duplicates(docs)
+    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    return simhash_dedup.drop_near_duplicates(docs).select(*docs.columns)
+
+
+def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut passages that an earlier document has; documents that were nothing else go."""
+    cut = substring_dedup.without_repeats(docs)
+    return (cut.where("removed_chars = 0 or trim(text) != ''")
+            .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
+
+
+def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of all documents in training sequences of 2048."""
+    return packing.packed(docs, vocabulary.default_ranks())
 
 
 STAGES = [
+    ("language", known_language),
+    ("quality", good_quality),
     ("near_duplicates", near_duplicates),
+    ("repeated_passages", repeated_passages),
+    ("packing", packed_sequences),
 ]
 
 
