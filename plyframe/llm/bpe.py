@@ -19,60 +19,122 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.vocabulary import SPLIT_PATTERN, as_bytes, encoding, ranks
+from plyframe.llm.vocabulary import SPLIT_PATTERN, TextEncoder, as_bytes, encoding, ranks
+
+
+class _Numbers(dict):
+    """Text after a space -> the numbers of its pre-tokens in ``words``, as bytes; each distinct text is cut once."""
+
+    def __init__(self):
+        self.words: dict[str, int] = {}
+        self.cut = regex.compile(SPLIT_PATTERN).findall
+
+    def of(self, text: str) -> bytes:
+        return as_bytes([self.words.setdefault(w, len(self.words)) for w in self.cut(text)])
+
+    def __missing__(self, piece: str) -> bytes:
+        out = self[piece] = self.of(" " + piece)
+        return out
+
+
+def _squeezed(values: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(values)
+
+
+def _numbers(squeezed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(squeezed.as_py()), "<u4")
 
 
 def blocks(docs: DataFrame, block_chars: int) -> DataFrame:
-    """``(block, words, docs, positions)``: about ``block_chars`` characters of whole texts a row.
+    """``(block, words, sizes, docs, positions)``: about ``block_chars`` characters of whole texts a row.
 
-    ``positions`` holds, zstd-compressed, a 32-bit number into ``words`` for every
-    pre-token of the block's texts in order; ``docs`` their ids and pre-token counts.
+    ``words`` is the text of all distinct pre-tokens of the block one after the other,
+    ``sizes`` their lengths, ``positions`` a number into them for every pre-token of the
+    block's texts in order; ``docs`` has the ids and pre-token counts of the texts. The
+    first three are compressed, as they go through a shuffle.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, block = regex.compile(SPLIT_PATTERN).findall, TaskContext.get().partitionId() << 32
-        number, ids, counts, places, chars = {}, [], [], [], 0
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
-        def done() -> pa.RecordBatch:
-            owners = pa.StructArray.from_arrays([pa.array(ids, kind), pa.array(counts, pa.int64())], ["doc_id", "n"])
-            packed = zstandard.ZstdCompressor(level=1).compress(b"".join(places))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        numbers, ids, places, chars = _Numbers(), [], [], 0
+
+        def done(id_type: pa.DataType) -> pa.RecordBatch:
+            owners = pa.StructArray.from_arrays(
+                [pa.array(ids, id_type), pa.array([len(p) // 4 for p in places], pa.int64())], ["doc_id", "n"])
+            squeezed = ["".join(numbers.words).encode(), as_bytes(map(len, numbers.words)), b"".join(places)]
+            words, sizes, positions = [pa.array([_squeezed(x)], pa.binary()) for x in squeezed]
             return pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([list(number)], pa.list_(pa.string())),
-                 pa.ListArray.from_arrays([0, len(ids)], owners), pa.array([packed], pa.binary())],
-                names=["block", "words", "docs", "positions"])
+                [pa.array([block]), words, sizes, pa.ListArray.from_arrays([0, len(ids)], owners), positions],
+                names=["block", "words", "sizes", "docs", "positions"])
 
         for batch in batches:
-            kind = batch.column(0).type
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = cut(text.as_py() or "")
-                places.append(np.fromiter((number.setdefault(w, len(number)) for w in words), "<u4", len(words)).tobytes())
+            for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                text = value.as_py() or ""
+                first, *rest = TextEncoder.cuts.split(text)
+                places.append(numbers.of(first) + b"".join(map(numbers.__getitem__, rest)))
                 ids.append(doc_id)
-                counts.append(len(words))
-                chars += len(text.as_py() or "")
+                chars += len(text)
                 if chars >= block_chars:
-                    yield done()
+                    yield done(batch.column(0).type)
                     block += 1
-                    number, ids, counts, places, chars = {}, [], [], [], 0
+                    numbers, ids, places, chars = _Numbers(), [], [], 0
         if ids:
-            yield done()
+            yield done(batch.column(0).type)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"block long, words array<string>, docs array<struct<doc_id: {kind}, n: long>>, positions binary")
+        run, f"block long, words binary, sizes binary, docs array<struct<doc_id: {kind}, n: long>>, positions binary")
+
 
+def block_words(cut: DataFrame) -> DataFrame:
+    """``(word, block, at)`` for every distinct pre-token of every block."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, sizes in zip(*map(batch.column, range(3))):
+                text = zstandard.ZstdDecompressor().decompress(words.as_py()).decode()
+                ends = np.cumsum(_numbers(sizes), dtype=np.int64).tolist()
+                for at in range(0, len(ends), 50_000):
+                    part = ends[at:at + 50_000]
+                    starts = [ends[at - 1] if at else 0, *part[:-1]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([text[a:b] for a, b in zip(starts, part)], pa.string()),
+                         pa.array([block.as_py()] * len(part), pa.int64()),
+                         pa.array(np.arange(at, at + len(part), dtype=np.int32))], names=["word", "block", "at"])
+    return cut.mapInArrow(run, "word string, block long, at int")
 
-def encoded_words(rows: DataFrame, ranks_path: str) -> DataFrame:
-    """``(block, at, ids)`` for rows ``(word, block, at)``, each distinct word merged once a partition run."""
+
+def merged_words(rows: DataFrame, ranks_path: str, held: int = 1_000_000) -> DataFrame:
+    """``(block, at, sizes, ids)`` for rows ``(word, block, at)`` in order of the words.
+
+    Each distinct word is merged once. What belongs to one block leaves the task as one
+    compressed row for every ``held`` words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merge, last, ids = encoding(ranks_path).encode_ordinary, None, b""
+        found: dict[int, tuple[list, list]] = {}
+        n = 0
+
+        def done() -> pa.RecordBatch:
+            columns = [[_squeezed(as_bytes(at)) for at, _ in found.values()],
+                       [_squeezed(as_bytes([len(x) for x in parts])) for _, parts in found.values()],
+                       [_squeezed(b"".join(parts)) for _, parts in found.values()]]
+            return pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), *[pa.array(c, pa.binary()) for c in columns]],
+                                              names=["block", "at", "sizes", "ids"])
+
         for batch in batches:
-            out = []
-            for word in batch.column(0).to_pylist():
+            for word, block, at in zip(*(c.to_pylist() for c in batch.columns)):
                 if word != last:
                     last, ids = word, as_bytes(merge(word))
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(out, pa.binary())],
-                                             names=["block", "at", "ids"])
-    return rows.select("word", "block", "at").mapInArrow(run, "block long, at int, ids binary")
+                places, parts = found.setdefault(block, ([], []))
+                places.append(at)
+                parts.append(ids)
+            n += batch.num_rows
+            if n >= held:
+                yield done()
+                found, n = {}, 0
+        if found:
+            yield done()
+    return rows.select("word", "block", "at").mapInArrow(run, "block long, at binary, sizes binary, ids binary")
 
 
 def encode(docs: DataFrame, ranks_path: str, block_chars: int = 1 << 25) -> DataFrame:
@@ -81,43 +143,32 @@ def encode(docs: DataFrame, ranks_path: str, block_chars: int = 1 << 25) -> Data
     ``ids`` is binary: little-endian unsigned 32-bit token ids of the whole text, as
     many as it has, without special tokens. Null texts count as empty and give no ids.
     """
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, words in zip(batch.column(0), batch.column(1)):
-                n = len(words)
-                for at in range(0, n, 50_000):
-                    part = words.values.slice(at, min(50_000, n - at))
-                    yield pa.RecordBatch.from_arrays(
-                        [part, pa.array([block.as_py()] * len(part), pa.int64()),
-                         pa.array(np.arange(at, at + len(part), dtype=np.int32))], names=["word", "block", "at"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owners, places, found in zip(*map(batch.column, range(3))):
-                at, ids = found.values.field(0).to_numpy(), found.values.field(1).to_pylist()
-                words = [b""] * len(ids)
-                for k, value in zip(at.tolist(), ids):
-                    words[k] = value
-                numbers = np.frombuffer(zstandard.ZstdDecompressor().decompress(places.as_py()), "<u4")
-                start, names, texts, size = 0, [], [], 0
-                for owner in owners:
-                    n = owner["n"].as_py()
-                    names.append(owner["doc_id"].as_py())
-                    texts.append(b"".join(map(words.__getitem__, numbers[start:start + n].tolist())))
-                    start, size = start + n, size + len(texts[-1])
+            for owners, places, found in zip(*map(batch.column, ("docs", "positions", "found"))):
+                words: dict[int, bytes] = {}
+                for part in (found if found.is_valid else []):
+                    ends = np.cumsum(_numbers(part["sizes"]), dtype=np.int64).tolist()
+                    ids = _numbers(part["ids"]).tobytes()
+                    words.update(zip(_numbers(part["at"]).tolist(), [ids[a:b] for a, b in zip([0, *ends], ends)]))
+                numbers, start, names, texts, size = _numbers(places), 0, [], [], 0
+                for owner in owners.as_py():
+                    names.append(owner["doc_id"])
+                    texts.append(b"".join(map(words.__getitem__, numbers[start:start + owner["n"]].tolist())))
+                    start, size = start + owner["n"], size + len(texts[-1])
                     if size > 1 << 24:
                         yield _texts_batch(names, texts, owners.type.value_type[0].type)
                         names, texts, size = [], [], 0
                 if names:
                     yield _texts_batch(names, texts, owners.type.value_type[0].type)
 
+    # Both readers of the blocks take all their columns, so that Spark cuts and shuffles them once.
     cut = blocks(docs, block_chars).repartition("block")
-    words = cut.mapInArrow(explode, "word string, block long, at int")
-    merged = encoded_words(words.repartition("word").sortWithinPartitions("word"), ranks_path)
-    lists = merged.groupBy("block").agg(F.collect_list(F.struct("at", "ids")).alias("found"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (cut.join(lists, "block", "left").select("docs", "positions", F.coalesce("found", F.array()).alias("found"))
-            .mapInArrow(assemble, f"doc_id {kind}, ids binary"))
+    merged = merged_words(block_words(cut).repartition("word").sortWithinPartitions("word"), ranks_path)
+    found = merged.groupBy("block").agg(F.collect_list(F.struct("at", "sizes", "ids")).alias("found"))
+    return cut.join(found, "block", "left").mapInArrow(assemble, f"doc_id {kind}, ids binary")
 
 
 def _texts_batch(names: list, texts: list[bytes], kind: pa.DataType) -> pa.RecordBatch:

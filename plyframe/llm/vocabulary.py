@@ -8,6 +8,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import tiktoken
@@ -64,5 +65,5 @@ class _Pieces(dict):
         return out
 
 
-def as_bytes(ids: list[int]) -> bytes:
+def as_bytes(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes()
