@@ -50,6 +50,9 @@ def packed(docs: DataFrame, ranks_path: str, length: int = 2048, end_id: int = 1
     ``offset`` in the sequence. Every document ends with ``end_id``; each id lies in
     exactly one piece and offsets leave no gap. Repeated rows are packed as often as
     they occur; null texts give just the end id.
+
+    The partitions' places are sent to every task: two numbers per input partition,
+    whatever their size, so the token ids themselves never move.
     """
     tokens = stored(tokenized(docs, ranks_path, end_id))
     totals = tokens.groupBy("partition").agg(F.sum("tokens").alias("total"))
@@ -66,5 +69,5 @@ def packed(docs: DataFrame, ranks_path: str, length: int = 2048, end_id: int = 1
                         (at + low - k * size).alias("offset"))
 
     windows = F.sequence(F.floor(at / size), F.floor((at + F.col("tokens") - 1) / size))
-    return (tokens.join(offsets, "partition")
+    return (tokens.join(F.broadcast(offsets), "partition")
             .select("doc_id", F.explode(F.transform(windows, piece)).alias("piece")).select("doc_id", "piece.*"))
