@@ -14,32 +14,59 @@ def _c(col) -> Column:
 
 
 def tag(pgn, name: str) -> Column:
-    """Value of header ``[name "..."]`` as written; null when absent, empty or no text.
+    """Value of header ``[name "..."]`` as written, an empty one included; null when absent or no text.
 
     The name matches exactly and whole (``ECOUrl`` is not ``ECO``); a CR before the
     line end is never part of the value.
     """
     pattern = r'(?m)^\[' + name + r' "(.*)"\][ \t\r]*$'
-    return F.nullif(F.regexp_extract(_c(pgn), pattern, 1), F.lit(""))
+    return F.when(_c(pgn).rlike(pattern), F.regexp_extract(_c(pgn), pattern, 1))
 
 
-# Everything in the movetext that is not a move, removed in one pass: header lines,
-# {comments}, ; comments to line end, $n glyphs, move numbers (1. and 1...), game
-# results, and the ! and ? annotations that end a move.
-_NOT_MOVES = (r'(?m)^\[[^\]\r\n]*\][ \t\r]*$|\{[^}]*\}|;[^\r\n]*|\$[0-9]+|[0-9]+\.+'
-              r'|(?<![^\s()])(?:1-0|0-1|1/2-1/2|\*)(?![^\s()])|[!?]+(?=[\s()]|$)')
+# What stands between moves: header lines, {comments}, ; comments to line end, $n glyphs.
+_ASIDES = r'(?m)^\[[^\r\n]*\][ \t\r]*$|\{[^}]*\}|;[^\r\n]*|\$[0-9]+'
+# Then, now that every token stands alone: move numbers (1. and 1...), game results, and
+# the ! and ? annotations that end a move.
+_NOT_MOVES = r'[0-9]+\.+|(?<![^\s()])(?:1-0|0-1|1/2-1/2|\*)(?![^\s()])|[!?]+(?=[\s()]|$)'
 # A move token, or a parenthesis of a side variation.
 _TOKEN = r'[()]|[^\s()]+'
 
 
+# A comment with a clock reading, which becomes the token @h:mm:ss_fraction.
+_CLOCK = r'\{[^}]*?\[%clk\s+([0-9]+:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,3}))?\][^}]*\}'
+
+
 def main_line(pgn) -> Column:
     """Main-line move tokens in order, with trailing ``!`` and ``?`` removed.
 
-    Side variations are dropped at any nesting depth: texts with a parenthesis are
-    walked once, keeping only tokens at depth zero. Null or empty text gives an
-    empty array.
+    Side variations are dropped at any nesting depth. Null or empty text gives an empty
+    array.
+    """
+    return _main_tokens(F.coalesce(_c(pgn), F.lit("")))
+
+
+def clocked_line(pgn) -> Column:
+    """Main-line moves as structs of ``san`` and ``clock_ms``, the mover's time left after it.
+
+    The reading is the first one in a comment between the move and the next; null when
+    there is none.
     """
-    text = F.regexp_replace(F.coalesce(_c(pgn), F.lit("")), _NOT_MOVES, " ")
+    tokens = _main_tokens(F.regexp_replace(F.coalesce(_c(pgn), F.lit("")), _CLOCK, " @$1_$2 "))
+    with_next = F.transform(F.array(tokens), lambda all_tokens: F.transform(
+        all_tokens, lambda token, at: F.struct(token.alias("san"), _clock_ms(F.get(all_tokens, at + 1)).alias("clock_ms"))))
+    return F.filter(with_next[0], lambda ply: ~ply["san"].startswith("@"))
+
+
+def _clock_ms(token: Column) -> Column:
+    """Milliseconds of a clock token; null for any other token."""
+    parts = F.split(F.substring(token, 2, 20), "[:_]")
+    whole = parts[0].cast("long") * 3600 + parts[1].cast("long") * 60 + parts[2].cast("long")
+    return F.when(token.startswith("@"), whole * 1000 + F.rpad(parts[3], 3, "0").cast("long"))
+
+
+def _main_tokens(raw: Column) -> Column:
+    """Tokens outside side variations; a text with a parenthesis is walked once."""
+    text = F.regexp_replace(F.regexp_replace(raw, _ASIDES, " "), _NOT_MOVES, " ")
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     depth_walk = F.aggregate(
         tokens,

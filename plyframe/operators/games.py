@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class
-from plyframe.functions.pgn import main_line, tag
+from plyframe.functions.pgn import clocked_line, main_line, tag
 from plyframe.schemas import GAME_COLUMNS
 from plyframe.session import checkpoint_dir
 
@@ -34,6 +34,7 @@ def dedupe_games(games: DataFrame, with_counts: bool = False) -> DataFrame:
 TEXT_VALUES = {
     "tags": lambda pgn: {"eco_tag": tag(pgn, "ECO"), "opening": tag(pgn, "Opening")},
     "sans": lambda pgn: {"sans": main_line(pgn)},
+    "clocks": lambda pgn: {"plies": clocked_line(pgn)},
 }
 
 
@@ -143,9 +144,6 @@ class GameViews:
             self._players = p.checkpoint() if self._materialize else p
         return self._players
 
-    def played(self, distinct: DataFrame | None = None) -> DataFrame:
-        return played_games(self.distinct if distinct is None else distinct, self.players)
-
     def text(self, kind: str) -> DataFrame:
         """Distinct games that have non-empty text, with values ``kind`` of ``TEXT_VALUES``."""
         if kind not in self._text:

@@ -10,7 +10,7 @@ WITH dg AS (
   FROM games WHERE uuid IS NOT NULL GROUP BY uuid),
 dgt AS (SELECT * FROM dg WHERE pgn IS NOT NULL AND pgn <> ''),
 t0 AS (SELECT uuid, regexp_replace(regexp_replace(regexp_replace(regexp_replace(pgn,
-      '(?m)^\[[^\]\r\n]*\][ \t\r]*$', ' ', 'g'), '\{[^}]*\}', ' ', 'g'), ';[^\r\n]*', ' ', 'g'),
+      '(?m)^\[[^\r\n]*\][ \t\r]*$', ' ', 'g'), '\{[^}]*\}', ' ', 'g'), ';[^\r\n]*', ' ', 'g'),
       '\$[0-9]+', ' ', 'g') AS t FROM dgt),
 t1 AS (SELECT uuid, regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(t, '\([^()]*\)', ' ', 'g'), '\([^()]*\)', ' ', 'g'), '\([^()]*\)', ' ', 'g'), '\([^()]*\)', ' ', 'g'), '\([^()]*\)', ' ', 'g'), '\([^()]*\)', ' ', 'g') AS t FROM t0),
 t2 AS (SELECT uuid, list_filter(list_transform(list_filter(

@@ -1,5 +1,5 @@
 -- Chosen header tags of every row with a uuid.
-SELECT uuid, nullif(regexp_extract(pgn, '(?m)^\[ECO "(.*)"\][ \t\r]*$', 1), '') AS eco, nullif(regexp_extract(pgn, '(?m)^\[Opening "(.*)"\][ \t\r]*$', 1), '') AS opening,
-       nullif(regexp_extract(pgn, '(?m)^\[TimeControl "(.*)"\][ \t\r]*$', 1), '') AS time_control_tag,
-       CASE WHEN regexp_matches(nullif(regexp_extract(pgn, '(?m)^\[WhiteElo "(.*)"\][ \t\r]*$', 1), ''), '^[0-9]+$') THEN CAST(nullif(regexp_extract(pgn, '(?m)^\[WhiteElo "(.*)"\][ \t\r]*$', 1), '') AS BIGINT) END AS white_elo
+SELECT uuid, CASE WHEN regexp_matches(pgn, '(?m)^\[ECO "(.*)"\][ \t\r]*$') THEN regexp_extract(pgn, '(?m)^\[ECO "(.*)"\][ \t\r]*$', 1) END AS eco, CASE WHEN regexp_matches(pgn, '(?m)^\[Opening "(.*)"\][ \t\r]*$') THEN regexp_extract(pgn, '(?m)^\[Opening "(.*)"\][ \t\r]*$', 1) END AS opening,
+       CASE WHEN regexp_matches(pgn, '(?m)^\[TimeControl "(.*)"\][ \t\r]*$') THEN regexp_extract(pgn, '(?m)^\[TimeControl "(.*)"\][ \t\r]*$', 1) END AS time_control_tag,
+       CASE WHEN regexp_matches(CASE WHEN regexp_matches(pgn, '(?m)^\[WhiteElo "(.*)"\][ \t\r]*$') THEN regexp_extract(pgn, '(?m)^\[WhiteElo "(.*)"\][ \t\r]*$', 1) END, '^[0-9]+$') THEN CAST(CASE WHEN regexp_matches(pgn, '(?m)^\[WhiteElo "(.*)"\][ \t\r]*$') THEN regexp_extract(pgn, '(?m)^\[WhiteElo "(.*)"\][ \t\r]*$', 1) END AS BIGINT) END AS white_elo
 FROM games WHERE uuid IS NOT NULL

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class
-from plyframe.functions.pgn import main_line, tag
+from plyframe.functions.pgn import clocked_line, main_line, tag
 from plyframe.operators import mistakes as m
 from plyframe.operators import ratings as r
 from plyframe.operators.games import colour_flag
@@ -108,6 +108,44 @@ def test_pgn_tags_and_main_line(spark):
     assert [g.m for g in got[1:]] == [[], [], []]
 
 
+def test_text_with_awkward_headers_and_comments(spark):
+    # Made-up game text for the test.
+    pgn = ('[Event "Cup [A]"]\r\n[Opening ""]\n[ECO "B01 "]\n\n1. e4!{good} d5 {[%clk 0:09:58.4]} 2. exd5?! '
+           '(2. e5 {[%clk 0:01:00]} (2. d4) c5) {a [%clk 0:09:50]} {[%clk 0:01:01]} Qxd5 $2 {a}1-0')
+    row = spark.createDataFrame([(pgn,)], "pgn string").select(
+        main_line("pgn").alias("sans"), tag("pgn", "Opening").alias("opening"), tag("pgn", "ECO").alias("eco"),
+        tag("pgn", "Event").alias("event"), tag("pgn", "Site").alias("site"), clocked_line("pgn").alias("plies")).first()
+    assert row.sans == ["e4", "d5", "exd5", "Qxd5"]
+    assert (row.opening, row.eco, row.event, row.site) == ("", "B01 ", "Cup [A]", None)
+    assert [tuple(p) for p in row.plies] == [("e4", None), ("d5", 598_400), ("exd5", 590_000), ("Qxd5", None)]
+
+
+def test_payload_text_fields_must_be_text(spark):
+    games = ['{"uuid": 5}', '{"time_class": {"a": 1}}', '{"white": {"username": true}}', '{"pgn": ["x"]}',
+             '{"uuid": "a", "white": null, "eco": null, "extra": 7}']
+    rows = [("u/2024/01", "p", None, 200, '{"games": [{}, %s]}' % g) for g in games]
+    got = [r.reason for r in a.parse_payloads(spark.createDataFrame(rows, TABLES["archive_payloads"])).collect()]
+    assert got == ["type"] * 4 + [None]
+    index = [("p", None, '{"archives": [%s]}' % x) for x in ('"a", 5', '"a", "b"', 'null')]
+    reasons = [r.reason for r in a.parse_index(spark.createDataFrame(index, TABLES["archive_index"])).collect()]
+    assert reasons == ["json", None, "json"]
+
+
+def test_forecast_needs_a_span(spark):
+    day = 86400
+    rows = ([("near", i, 1500 + 10 * i, i * 600) for i in range(2)]
+            + [("steady", i, 1400 + i, i * day) for i in range(61)])
+    games = spark.createDataFrame([(p, f"{p}{i}", p, "other", rating, at, "rapid") for p, i, rating, at in rows],
+                                  "player string, uuid string, white_username string, black_username string, "
+                                  "white_rating long, end_time long, time_class string")
+    for field in TABLES["games"].fields:
+        if field.name not in games.columns:
+            games = games.withColumn(field.name, F.lit(None).cast(field.dataType))
+    got = {x.player: x.forecast_rating for x in r.rating_forecast(games).collect()}
+    assert got["near"] == 1505
+    assert 1460 < got["steady"] < 1490
+
+
 def test_time_class_fallback(spark):
     rows = [(None, "600"), (None, "600+5"), (None, "6000"), (None, "900+10"), (None, None),
             ("blitz", "600")]
