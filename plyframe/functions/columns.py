@@ -48,7 +48,7 @@ def utc_month(epoch_seconds="end_time", sep: str = "-") -> Column:
 def cutoff_epoch(as_of: dt.date | str | None, days: int) -> Column:
     """Epoch seconds of midnight UTC, ``days`` before ``as_of`` (today when None)."""
     if as_of is None:
-        day = F.unix_date(F.current_date())
+        day = F.floor(F.unix_timestamp() / 86400)
     else:
         if isinstance(as_of, str):
             as_of = dt.date.fromisoformat(as_of)

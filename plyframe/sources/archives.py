@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plyframe.functions.columns import month_key
+from plyframe.functions.columns import month_key, utc_month
 from plyframe.schemas import ARCHIVE, ARCHIVE_INDEX, GAME_COLUMNS
 
 
@@ -29,6 +29,40 @@ def _is_json_object(body):
     return F.json_object_keys(body).isNotNull()
 
 
+def _only_strings(fields: T.StructType) -> T.StructType:
+    """The string fields of a game object as variants, which keep what kind of value they were."""
+    kept = []
+    for f in fields:
+        if isinstance(f.dataType, T.StructType):
+            kept.append(T.StructField(f.name, _only_strings(f.dataType)))
+        elif isinstance(f.dataType, T.StringType):
+            kept.append(T.StructField(f.name, T.VariantType()))
+    return T.StructType(kept)
+
+
+def _not_text(value):
+    """Whether a variant holds something else than a string or null."""
+    return ~F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+
+
+def _mistyped_text(body):
+    """Whether any string field of any game holds a number, boolean, list or object.
+
+    ``from_json`` would take those as their text.
+    """
+    strings = _only_strings(ARCHIVE["games"].dataType.elementType)
+
+    def wrong(game, fields):
+        found = F.lit(False)
+        for f in fields:
+            value = game.getField(f.name)
+            found = found | (wrong(value, f.dataType) if isinstance(f.dataType, T.StructType) else _not_text(value))
+        return found
+
+    games = F.from_json(body, T.StructType([T.StructField("games", T.ArrayType(strings))]))["games"]
+    return F.coalesce(F.exists(games, lambda g: wrong(g, strings)), F.lit(False))
+
+
 # Archive index ------------------------------------------------------------------
 
 def parse_index(index: DataFrame) -> DataFrame:
@@ -40,7 +74,10 @@ def parse_index(index: DataFrame) -> DataFrame:
     """
     p = _parse(F.col("body"), ARCHIVE_INDEX)
     parsed = index.withColumn("_p", p)
-    ok = F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & F.col("_p.archives").isNotNull()
+    kinds = F.from_json("body", T.StructType([T.StructField("archives", T.ArrayType(T.VariantType()))]))["archives"]
+    ok = (F.col("_p").isNotNull() & F.col(f"_p.{_CORRUPT}").isNull() & F.col("_p.archives").isNotNull()
+          & ~F.coalesce(F.exists(kinds, lambda v: F.coalesce(F.schema_of_variant(v), F.lit("VOID")) != "STRING"),
+                        F.lit(False)))
     archives = F.when(ok, F.col("_p.archives"))
     reason = (F.when(~ok | F.col("body").isNull(), "json")
               .when(F.size(archives) == 0, "empty")
@@ -96,7 +133,7 @@ def archive_refresh_plan(index: DataFrame, store: DataFrame, as_of=None) -> Data
     ``reason`` is ``current`` for the as-of month (UTC; today when None), else ``missing``.
     """
     if as_of is None:
-        current = F.date_format(F.current_date(), "yyyy_MM")
+        current = utc_month(F.unix_timestamp(), sep="_")
     else:
         current = F.lit(str(as_of)[:7].replace("-", "_"))
     stored = store.select("player", "month").distinct().withColumn("_stored", F.lit(True))
@@ -122,7 +159,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     reason = (F.when(F.col("status").isNull() | (F.col("status") != 200) | F.col("body").isNull(),
                      "status")
               .when(~_is_json_object(F.col("body")), "json")
-              .when(corrupt, "type")
+              .when(corrupt | _mistyped_text(F.col("body")), "type")
               .when(F.col("_p.games").isNull(), "json"))
     return parsed.select(*payloads.columns,
                          F.when(reason.isNull(), F.col("_p.games")).alias("games"),
@@ -186,14 +223,15 @@ def accepted_latest(payloads: DataFrame) -> DataFrame:
 
 # Archive files ------------------------------------------------------------------
 
-def read_archive_files(spark, folder: str) -> DataFrame:
-    """One row per game object in every ``games_*.json`` file of ``folder``.
+def read_archive_files(spark, folder: str, names: str = "games_*.json") -> DataFrame:
+    """One row per game object in every file of ``folder`` and below whose name matches ``names``.
 
     Files may be single-line or pretty-printed (``multiLine``); a file whose body
-    does not match the fixed schema fails the read. ``file`` is the file's name;
+    does not match the fixed schema fails the read. ``file`` and ``path`` tell the file;
     repeats across files are kept, and ``{"games": []}`` yields nothing.
     """
     raw = (spark.read.schema(ARCHIVE).option("multiLine", True).option("mode", "FAILFAST")
-           .option("pathGlobFilter", "games_*.json").json(folder))
-    return (raw.select(F.col("_metadata.file_name").alias("file"), F.explode("games").alias("g"))
-            .select("file", "g.*"))
+           .option("pathGlobFilter", names).option("recursiveFileLookup", "true").json(folder))
+    return (raw.select(F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_path").alias("path"),
+                       F.explode("games").alias("g"))
+            .select("file", "path", "g.*"))
