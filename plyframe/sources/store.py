@@ -6,6 +6,7 @@ declared as replaced even though the new batch has no rows for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plyframe.schemas import STORE
@@ -13,13 +14,8 @@ from plyframe.schemas import STORE
 
 PARTITIONS = ["player", "month"]
 
-# Characters Spark percent-encodes in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_dir_value(value: str) -> str:
-    """A partition value as Spark writes it in a folder name."""
-    return "".join(f"%{ord(c):02X}" if (c in _ESCAPED or ord(c) < 0x20) else c for c in value)
+# True on the one row that stands for a month without games; readers leave it out.
+EMPTIED = "_emptied"
 
 
 def write_store(rows: DataFrame, path: str, empty_months: DataFrame | None = None,
@@ -27,30 +23,26 @@ def write_store(rows: DataFrame, path: str, empty_months: DataFrame | None = Non
     """Write store rows, replacing only the (player, month) partitions they carry.
 
     ``empty_months`` (columns player, month) names months that are replaced by
-    nothing: the new data for them has no rows, and they are left as empty
-    partitions. Rows are rebalanced on
-    (player, month): adaptive execution splits a very busy player-month over
-    several writer tasks and merges small ones, and ``rows_per_file`` caps file size.
+    nothing: each gets a single marker row, written with the others in the same job,
+    which ``read_store`` leaves out. Rows are rebalanced on (player, month): adaptive
+    execution splits a very busy player-month over several writer tasks and merges
+    small ones, and ``rows_per_file`` caps file size.
     """
-    rows = rows.select(*[f.name for f in STORE.fields])
+    rows = rows.select(*[f.name for f in STORE.fields], F.lit(None).cast("boolean").alias(EMPTIED))
+    if empty_months is not None:
+        markers = empty_months.select(*PARTITIONS).distinct().withColumn(EMPTIED, F.lit(True))
+        rows = rows.unionByName(markers, allowMissingColumns=True)
     (rows.hint("rebalance", *PARTITIONS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", rows_per_file)
      .partitionBy(*PARTITIONS).parquet(path))
-    if empty_months is not None:
-        emptied = empty_months.select(*PARTITIONS).distinct()
-        spark = rows.sparkSession
-        empty_schema = T.StructType([f for f in STORE.fields if f.name not in PARTITIONS])
-        # One small write per emptied month; these are months, not rows.
-        for r in emptied.toLocalIterator():
-            target = (f"{path.rstrip('/')}/player={partition_dir_value(r['player'])}"
-                      f"/month={partition_dir_value(r['month'])}")
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(target)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read the store back with its explicit schema (partition values stay strings)."""
-    return spark.read.schema(STORE).option("basePath", path).parquet(path)
+    schema = T.StructType([*STORE.fields, T.StructField(EMPTIED, T.BooleanType())])
+    rows = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return rows.where(F.col(EMPTIED).isNull()).drop(EMPTIED)
 
 
 def write_jsonl(df: DataFrame, path: str) -> None:
@@ -76,3 +68,9 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
     (snapshots.select("body", *PARTITIONS).repartition(*PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).text(path))
+
+
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """(player, month, body) of written snapshots, each body as it was."""
+    files = spark.read.schema("value string, player string, month string").text(path, wholetext=True)
+    return files.select(*PARTITIONS, F.expr("left(value, char_length(value) - 1)").alias("body"))
