@@ -33,14 +33,19 @@ def ensure(spark: SparkSession, path: str, schema: T.StructType) -> None:
     empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}=-1")
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                before: int | None = None) -> DataFrame:
     """The newest row per key across all batches, withdrawn keys removed.
 
     ``schema`` is the published row layout (without the batch and deleted columns).
+    ``before`` leaves out that batch and later ones: a replayed batch then sees what it
+    saw the first time, not its own earlier output.
     """
     full = T.StructType(schema.fields + [T.StructField(DELETED, T.BooleanType()),
                                          T.StructField(BATCH, T.LongType())])
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return latest.where(~F.col(DELETED)).select(*schema.fieldNames())

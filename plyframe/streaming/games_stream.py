@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from plyframe.functions.columns import game_class, utc_date
+from plyframe.functions.columns import game_class, own, utc_date
+from plyframe.operators.games import played_games
 from plyframe.streaming.changelog import batch_writer, ensure, read_latest
 
 
@@ -25,14 +26,11 @@ def _sides(rows: DataFrame, *fields) -> DataFrame:
     """
     white, black = F.col("white_username"), F.col("black_username")
     entries = F.array(
-        F.struct(white.alias("username"), F.lit(False).alias("is_owner"), F.lit(True).alias("is_white")),
-        F.struct(F.when(~black.eqNullSafe(white), black).alias("username"), F.lit(False).alias("is_owner"),
-                 F.lit(False).alias("is_white")),
-        F.struct(F.col("player").alias("username"), F.lit(True).alias("is_owner"),
-                 F.lit(None).cast("boolean").alias("is_white")),
+        F.struct(white.alias("username"), F.lit(False).alias("is_owner")),
+        F.struct(F.when(~black.eqNullSafe(white), black).alias("username"), F.lit(False).alias("is_owner")),
+        F.struct(F.col("player").alias("username"), F.lit(True).alias("is_owner")),
     )
-    return (rows.select(*fields, "white_rating", "black_rating", F.explode(entries).alias("_e"))
-            .select("_e.username", "_e.is_owner", "_e.is_white", *fields, "white_rating", "black_rating")
+    return (rows.select(*fields, F.explode(entries).alias("_e")).select("_e.username", "_e.is_owner", *fields)
             .where(F.col("username").isNotNull()))
 
 
@@ -73,39 +71,40 @@ def read_daily_games(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("games")))
 
 
-RATING_SCHEMA = T.StructType([
-    T.StructField("username", T.StringType()), T.StructField("class", T.StringType()),
-    T.StructField("rating", T.LongType()), T.StructField("as_of_end_time", T.LongType())])
+MERGED_FIELDS = {"end_time": T.LongType(), "time_class": T.StringType(), "time_control": T.StringType(),
+                 "white_username": T.StringType(), "white_rating": T.LongType(),
+                 "black_username": T.StringType(), "black_rating": T.LongType()}
+MERGED_SCHEMA = T.StructType([T.StructField("uuid", T.StringType()), T.StructField("owner", T.StringType())]
+                             + [T.StructField(name, kind) for name, kind in MERGED_FIELDS.items()])
 
 
 def latest_rating(rows: DataFrame, checkpoint: str, out: str) -> None:
-    """Maintain each name's own rating in its latest game per time class.
+    """Maintain every game merged from all its copies so far, and the archive owners.
 
-    The state per (name, class) is the largest (end_time, uuid, rating) seen, so a
-    late row with an older end_time never replaces a newer one.
+    The state per game is the largest non-null value of each field that a rating needs,
+    so copies that lack or contradict a field give the same game in whatever order they
+    come. ``read_latest_rating`` picks each player's latest game from it.
     """
-    sides = _sides(rows.where(F.col("uuid").isNotNull()), "uuid", "end_time", "time_class",
-                   "time_control")
-    own_rating = F.when(F.col("is_white"), F.col("white_rating")).otherwise(F.col("black_rating"))
-    keyed = sides.select(
-        "username",
-        F.when(F.col("is_owner"), F.lit("")).otherwise(game_class()).alias("class"),
-        F.when(~F.col("is_owner") & own_rating.isNotNull(),
-               F.struct("end_time", "uuid", own_rating.alias("rating"))).alias("_g"))
-    ensure(rows.sparkSession, out, RATING_SCHEMA)
-    latest = (keyed.where(F.col("class").isNotNull())
-              .groupBy("username", "class").agg(F.max("_g").alias("_g"))
-              .select("username", "class", F.col("_g.rating").alias("rating"),
-                      F.col("_g.end_time").alias("as_of_end_time")))
-    _run(latest.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
+    empty = [F.lit(None).cast(kind).alias(name) for name, kind in MERGED_FIELDS.items()]
+    entries = F.array(
+        F.struct(F.col("uuid").alias("uuid"), F.lit(None).cast("string").alias("owner"), *MERGED_FIELDS),
+        F.struct(F.lit(None).cast("string").alias("uuid"), F.col("player").alias("owner"), *empty))
+    merged = (rows.select(F.explode(entries).alias("_e")).select("_e.*")
+              .where(F.col("uuid").isNotNull() | F.col("owner").isNotNull())
+              .groupBy("uuid", "owner").agg(*[F.max(name).alias(name) for name in MERGED_FIELDS]))
+    ensure(rows.sparkSession, out, MERGED_SCHEMA)
+    _run(merged.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
 
 
 def read_latest_rating(spark: SparkSession, out: str) -> DataFrame:
-    latest = read_latest(spark, out, RATING_SCHEMA, ["username", "class"])
-    owners = latest.where(F.col("class") == "").select("username")
-    return (latest.where((F.col("class") != "") & F.col("rating").isNotNull())
-            .join(owners, "username", "left_semi")
-            .select(F.col("username").alias("player"), "class", "rating", "as_of_end_time"))
+    """(player, class, rating, as_of_end_time): own rating in the latest game that has one."""
+    latest = read_latest(spark, out, MERGED_SCHEMA, ["uuid", "owner"])
+    owners = latest.where(F.col("owner").isNotNull()).select(F.col("owner").alias("player"))
+    games = latest.where(F.col("uuid").isNotNull()).withColumn("class", game_class()).where(F.col("class").isNotNull())
+    rating = own("is_white", "white_rating", "black_rating")
+    return (played_games(games, owners).where(rating.isNotNull()).groupBy("player", "class")
+            .agg(F.max(F.struct("end_time", "uuid", rating.alias("rating"))).alias("_g"))
+            .select("player", "class", F.col("_g.rating").alias("rating"), F.col("_g.end_time").alias("as_of_end_time")))
 
 
 FEED_SCHEMA = T.StructType([

@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plyframe.functions.columns import MATE_CP
-from plyframe.operators.games import as_views
+from plyframe.operators.games import GameViews, player_set
 from plyframe.operators.mistakes import THRESHOLD_CP, plies_of
+from plyframe.session import checkpoint_dir
 from plyframe.streaming.changelog import DELETED, batch_writer, ensure, read_latest
 
 
@@ -94,11 +95,12 @@ def first_blunders_stream(scores: DataFrame, games: DataFrame, checkpoint: str,
                           threshold: int = THRESHOLD_CP) -> None:
     """Run the score stream to the end of its input, publishing first blunders to ``out``.
 
-    ``scores`` streams ply_scores rows; ``games`` is the static store table.
+    ``scores`` streams ply_scores rows; ``games`` is the static store table. Each batch
+    merges and parses only the games it brings scores for; the set of players is taken
+    from the whole store once.
     """
-    views = as_views(games)
-    played = views.played(views.text("tags")).select("player", "uuid", "is_white")
-    plies = plies_of(views.text("sans"))
+    checkpoint_dir(games.sparkSession)
+    players = player_set(games).checkpoint()
     per_game = (scores.select("uuid", "move_index", "score_type", "score_value", "depth",
                               (F.unix_micros("scored_at")).alias("scored_us"))
                 .groupBy("uuid")
@@ -106,11 +108,12 @@ def first_blunders_stream(scores: DataFrame, games: DataFrame, checkpoint: str,
                                         "update", GroupStateTimeout.NoTimeout))
 
     def publish(batch: DataFrame, batch_id: int) -> DataFrame:
-        j = batch.join(played, "uuid")
+        views = GameViews(games.join(batch.select("uuid").distinct(), "uuid", "left_semi"), players=players)
+        j = batch.join(views.played(views.text("sans")).select("player", "uuid", "is_white"), "uuid")
         move = F.when(F.col("is_white"), F.col("w_move")).otherwise(F.col("b_move"))
         drop = F.when(F.col("is_white"), F.col("w_drop")).otherwise(F.col("b_drop"))
         rows = j.select("player", "uuid", move.alias("move_index"), drop.alias("drop_cp"))
-        found = rows.join(plies, ["uuid", "move_index"], "left").select(
+        found = rows.join(plies_of(views.text("sans")), ["uuid", "move_index"], "left").select(
             "player", "uuid", "move_index", "san", "drop_cp",
             (F.col("san").isNull()).alias(DELETED))
         return found

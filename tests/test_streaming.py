@@ -89,3 +89,49 @@ def test_payload_stream_keeps_newest_accepted_month(spark, scratch_dir):
     ps.payload_ingest_stream(stream(spark, "archive_payloads", src), ck, store, manifest, quarantine)
     assert [r.uuid for r in read_store(spark, store).collect()] == ["new"]
     assert spark.read.parquet(quarantine).where(F.col("reason") == "type").count() == 1
+
+
+def payloads(spark, rows):
+    df = spark.createDataFrame([("https://h/pub/player/p/games/2024/01", "p", at, 200, body, part) for at, body, part in rows],
+                               "url string, player string, fetched_at string, status int, body string, _part int")
+    return df.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+
+
+def test_payload_stream_survives_a_batch_that_fails_after_its_manifest(spark, scratch_dir):
+    # Made-up payloads for the test.
+    src, ck, store, manifest, q = (os.path.join(scratch_dir, n) for n in ("src", "ck", "store", "manifest", "q"))
+
+    def run():
+        ps.payload_ingest_stream(stream(spark, "archive_payloads", src), ck, store, manifest, q)
+
+    df = payloads(spark, [("2024-03-01", '{"games": [{"uuid": "new"}]}', 1), ("2024-02-01", '{"games": [{"uuid": "old"}]}', 2)])
+    stage(df, src, [1])
+    run()
+    for name in ("0", ".0.crc"):  # as if the run had ended before Spark noted the batch as done
+        os.remove(os.path.join(ck, "commits", name))
+    run()
+    stage(df, src, [2])
+    run()
+    assert [r.uuid for r in read_store(spark, store).collect()] == ["new"]
+
+
+def test_payload_stream_ties_do_not_depend_on_batches(spark, scratch_dir):
+    # Made-up payloads fetched at the same moment.
+    bodies = ['{"games": [{"uuid": "%s"}]}' % u for u in ("a", "c", "b")]
+    for k, parts in enumerate([(1, 1, 1), (1, 2, 3), (3, 1, 2)]):
+        src, ck, store, manifest, q = (os.path.join(scratch_dir, f"{n}{k}") for n in ("src", "ck", "store", "m", "q"))
+        stage(payloads(spark, [("2024-03-01", b, part) for b, part in zip(bodies, parts)]), src, sorted(set(parts)))
+        ps.payload_ingest_stream(stream(spark, "archive_payloads", src), ck, store, manifest, q)
+        assert [r.uuid for r in read_store(spark, store).collect()] == ["c"]
+
+
+def test_latest_rating_merges_copies_first(spark, scratch_dir):
+    rows = game(spark, [("me", "a", "me", "x", None), ("x", "a", "me", "x", None)])
+    rows = (rows.withColumn("time_control", F.lit("600"))
+            .withColumn("time_class", F.when(F.col("player") == "x", "blitz"))
+            .withColumn("white_rating", F.lit(1500).cast("long"))
+            .withColumn("_part", F.when(F.col("player") == "me", 1).otherwise(2)))
+    src, ck, out = (os.path.join(scratch_dir, n) for n in ("src", "ck", "out"))
+    stage(rows, src, [1, 2])
+    gs.latest_rating(stream(spark, "games", src), ck, out)
+    assert [(r.player, r["class"], r.rating) for r in gs.read_latest_rating(spark, out).collect()] == [("me", "blitz", 1500)]
