@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class, score_cp
 from plyframe.functions.pgn import main_line
-from plyframe.operators.games import as_views
+from plyframe.operators.games import GameViews, as_views
 from plyframe.operators.openings import has_text, opening_records
 
 
@@ -146,23 +146,34 @@ def first_blunders(firsts: DataFrame, players: DataFrame) -> DataFrame:
                     "_f.prev_cp", "_f.new_cp", "_f.drop_cp"))
 
 
+def scored_views(games, ply_scores: DataFrame) -> GameViews:
+    """Views of the games that have scores; the text of all others is never parsed."""
+    views = as_views(games)
+    scored = ply_scores.select("uuid").distinct()
+    return GameViews(views.games.join(scored, "uuid", "left_semi"), players=views.players)
+
+
 class Evaluated:
     """Shared building blocks of the blunder reports over one games and scores input."""
 
     def __init__(self, games, ply_scores: DataFrame, threshold: int = THRESHOLD_CP):
         self.threshold = threshold
-        views = as_views(games)
-        self.players = views.players
-        self.games = views.text("sans")
-        self.plies = plies_of(self.games, keep=("url", "white_username", "black_username"))
-        self.evals = attach_evals(self.plies, ply_scores)
-        self.drops = game_drops(self.evals)
+        self.views, self.ply_scores = as_views(games), ply_scores
+        self.players = self.views.players
+
+    def drops(self, views: GameViews) -> DataFrame:
+        """Every ply of the views' games with its score and White's drop."""
+        plies = plies_of(views.text("sans"), keep=("url", "white_username", "black_username"))
+        return game_drops(attach_evals(plies, self.ply_scores))
 
     def player_drops(self) -> DataFrame:
-        return player_drops(self.drops, self.players)
+        """All plies in each player's view, those of games without scores included."""
+        return player_drops(self.drops(self.views), self.players)
 
     def first_blunders(self) -> DataFrame:
-        return first_blunders(game_first_blunders(self.drops, self.threshold), self.players)
+        """First blunders; only scored games can have one, so only those are parsed."""
+        drops = self.drops(scored_views(self.views, self.ply_scores))
+        return first_blunders(game_first_blunders(drops, self.threshold), self.players)
 
 
 def mistake_records(first: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def test_blunder_chain_has_one_games_shuffle(spark):
     text = plan(jobs.first_blunder_job(spark, data_root("sf0.01")))
     keyed = re.findall(r"hashpartitioning\(([^)]*)\)", text)
     uuid_only = [k for k in keyed if k.startswith("uuid#") and k.count("#") == 1]
-    # The games with their text values, the hashes that find games whose copies
-    # differ, the exact pass over those few, and the per-game score maps.
-    assert len(uuid_only) <= 4
+    # The games with their text values, the hashes that find games whose copies differ,
+    # the exact pass over those few, the per-game score maps and the ids of scored games (used twice).
+    assert len(uuid_only) <= 7
     assert not re.search(r"SortMergeJoin \[uuid#\d+, move_index", text)
