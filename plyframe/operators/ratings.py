@@ -172,38 +172,28 @@ def activity_streaks(games: DataFrame) -> DataFrame:
     )
 
 
-def rating_forecast(games, horizon_days: int = 30, origin: str = "2020-01-01") -> DataFrame:
+def rating_forecast(games, horizon_days: int = 30, window_days: int = 180, min_span_days: int = 30,
+                    damping_days: float = 60.0) -> DataFrame:
     """Per player, the rapid rating ``horizon_days`` after the last rapid game.
 
-    A least-squares line through the player's (day, own rating) points, built from
-    sums that aggregate partially on the map side, so a very busy player costs no
-    more than any other. Days count from ``origin`` to keep the sums well
-    conditioned. When all of a player's games end at the same moment there is no
-    line and the forecast is the last rating.
+    The forecast starts at the mean rating of the last day played and follows the trend
+    of the daily means over the last ``window_days``: a least-squares slope that fades,
+    halving its effect when the days played span only ``damping_days``. Players whose
+    days span less than ``min_span_days`` have no trend yet and keep their level, so a
+    few games close together never project a jump. All sums aggregate partially, so a
+    very busy player costs no more than any other.
     """
-    rows = (rapid_games(games)
-            .where(F.col("your_rating").isNotNull() & F.col("end_time").isNotNull())
-            .select("player", "uuid", "end_time", "your_rating",
-                    (F.col("end_time") / 86400.0 - F.lit(_days_since_epoch(origin))).alias("x")))
-    y = F.col("your_rating").cast("double")
-    agg = rows.groupBy("player").agg(
-        F.count(F.lit(1)).alias("games"), F.sum("x").alias("sx"), F.sum(y).alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * y).alias("sxy"),
-        F.max("end_time").alias("last_end"), F.min("end_time").alias("first_end"),
-        F.max_by("your_rating", F.struct("end_time", "uuid")).alias("last_rating"))
-    n = F.col("games")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(F.col("first_end") < F.col("last_end"),
-                   (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom)
-    intercept = (F.col("sy") - slope * F.col("sx")) / n
-    target = F.col("last_end") / 86400.0 - F.lit(_days_since_epoch(origin)) + horizon_days
-    return agg.select(
-        "player", "games", utc_date("last_end").alias("last_day"), "last_rating",
-        F.coalesce(slope, F.lit(0.0)).alias("slope_per_day"),
-        F.date_add(utc_date("last_end"), horizon_days).alias("forecast_day"),
-        F.coalesce(intercept + slope * target, F.col("last_rating").cast("double"))
-        .alias("forecast_rating"))
-
-
-def _days_since_epoch(day: str) -> int:
-    return (dt.date.fromisoformat(day) - dt.date(1970, 1, 1)).days
+    days = (rapid_games(games).where(F.col("your_rating").isNotNull() & F.col("end_time").isNotNull())
+            .groupBy("player", utc_date("end_time").alias("day"))
+            .agg(F.avg("your_rating").alias("level"), F.count(F.lit(1)).alias("games")))
+    last = days.groupBy("player").agg(F.max_by("level", "day").alias("last_level"), F.max("day").alias("last_day"),
+                                      F.sum("games").alias("games"))
+    recent = (days.drop("games").join(last, "player")
+              .withColumn("x", -F.datediff("last_day", "day").cast("double")).where(F.col("x") >= -window_days))
+    span = -F.min("x")
+    trend = F.when(span >= min_span_days, F.regr_slope("level", "x") * span / (span + damping_days))
+    fitted = recent.groupBy("player", "games", "last_day", "last_level").agg(
+        F.coalesce(trend, F.lit(0.0)).alias("slope_per_day"))
+    return fitted.select("player", "games", "last_day", F.col("last_level").alias("last_rating"), "slope_per_day",
+                         F.date_add("last_day", horizon_days).alias("forecast_day"),
+                         (F.col("last_level") + F.col("slope_per_day") * horizon_days).alias("forecast_rating"))
