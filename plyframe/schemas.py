@@ -60,6 +60,9 @@ TABLES = {
     ),
 }
 
+# Games played out to full length and their scores, kept apart from the main store.
+TABLES |= {"long_games": TABLES["games"], "long_scores": TABLES["ply_scores"]}
+
 # Opening record as written to JSON Lines.
 OPENING_RECORD = _struct(
     ("player", S), ("uuid", S), ("url", S), ("white", S), ("black", S),
