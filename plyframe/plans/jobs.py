@@ -16,9 +16,11 @@ from plyframe.operators import approx as ap
 from plyframe.operators import games as g
 from plyframe.operators import graph as gr
 from plyframe.operators import mistakes as m
+from plyframe.operators import models as md
 from plyframe.operators import openings as o
 from plyframe.operators import positions as pos
 from plyframe.operators import ratings as r
+from plyframe.operators import training as tr
 from plyframe.operators.games import pgn_tag_columns
 from plyframe.plans import ingest as p
 from plyframe.sources import archives as a
@@ -398,10 +400,65 @@ def replay_positions_job(spark: SparkSession, root: str) -> DataFrame:
 def score_positions_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct replayed positions scored with the built-in material evaluator."""
     positions = pos.replay_positions(_games(spark, root))
-    return pos.score_positions(positions, pos.material_evaluator, depth=12,
+    return pos.score_positions(positions, pos.material_evaluator, depth=0,
                                partitions=spark.sparkContext.defaultParallelism)
 
 
 def rating_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Rapid rating 30 days after each player's last rapid game, from a fitted line."""
     return r.rating_forecast(_games(spark, root), horizon_days=30)
+
+
+# Training reports, over the store and the games played out to full length -------
+
+def _all_games(spark, root):
+    return _games(spark, root).unionByName(read_table(spark, root, "long_games"))
+
+
+def _all_scores(spark, root):
+    return read_table(spark, root, "ply_scores").unionByName(read_table(spark, root, "long_scores"))
+
+
+def ply_clocks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clock time left after each ply and the time spent on it."""
+    return tr.ply_clocks(_all_games(spark, root))
+
+
+def time_pressure_mistakes_job(spark: SparkSession, root: str) -> DataFrame:
+    """How often own moves are blunders, by the share of clock time left."""
+    return tr.time_pressure_mistakes(_all_games(spark, root), _all_scores(spark, root))
+
+
+def repeated_mistakes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Positions a player misplayed in at least two games."""
+    return tr.repeated_mistakes(_all_games(spark, root), _all_scores(spark, root))
+
+
+def mistake_phase_job(spark: SparkSession, root: str) -> DataFrame:
+    """First blunders per player and game phase."""
+    return tr.mistake_phase(_all_games(spark, root), _all_scores(spark, root))
+
+
+def position_explorer_job(spark: SparkSession, root: str) -> DataFrame:
+    """Moves played in every position a player reached, with results."""
+    return tr.position_explorer(_all_games(spark, root))
+
+
+def shared_position_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every ply with the best score its position has in any game."""
+    return tr.shared_position_scores(_all_games(spark, root), _all_scores(spark, root))
+
+
+def losing_run_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """Results by the number of losses that directly preceded the game."""
+    return tr.losing_run_results(_all_games(spark, root))
+
+
+def result_prediction_job(spark: SparkSession, root: str) -> DataFrame:
+    """Expected result of every played game, from a model of the others."""
+    return md.result_prediction(_games(spark, root))
+
+
+def blunder_risk_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of a first blunder in every played game, learned from the scored ones."""
+    return md.blunder_risk(_all_games(spark, root), _all_scores(spark, root))
