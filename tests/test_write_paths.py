@@ -115,3 +115,25 @@ def test_reports_from_records_equal_direct_reports(spark, scratch_dir):
     want = rp.build_reports(games, scores, as_of="2024-12-31")
     for name in rp.REPORTS:
         assert_same(got[name], want[name].toPandas())
+
+
+def test_full_report_on_known_games(spark, scratch_dir):
+    from plyframe.plans.report import full_report
+
+    # Made-up games for the test: p blunders at ply 2 of the first one.
+    def played(uuid, white, black, opening, end):
+        return {"uuid": uuid, "end_time": end, "time_class": "rapid", "rules": "chess",
+                "pgn": f'[Opening "{opening}"]\n\n1. e4 e5 2. Qh5 Nc6 *', "white": {"username": white, "rating": 1500},
+                "black": {"username": black, "rating": 1400}}
+
+    games = [played("a", "p", "x", "Alpha", 1735000000), played("b", "p", "y", "Beta", 1735000100),
+             played("c", "z", "p", "Alpha", 1735000200)]
+    scores = spark.createDataFrame([("a", i, "cp", v, 12, None) for i, v in enumerate([0, 0, -300, -300])], TABLES["ply_scores"])
+    root = os.path.join(scratch_dir, "out")
+    counts = full_report(spark, index_rows(spark, ["2024/12"]),
+                         payload_rows(spark, [("2024/12", "2025-01-01 00:00:00", 200, json.dumps({"games": games}))]),
+                         scores, os.path.join(root, "store"), root, as_of="2024-12-31")
+    assert {r.report: r.rows for r in counts.collect()} == {
+        "rating_trend": 3, "white_openings": 2, "black_openings": 1, "mistakes": 1}
+    mistake = spark.read.parquet(f"{root}/reports/mistakes").first()
+    assert (mistake.player, mistake.san, mistake.times, mistake.avg_delta) == ("p", "Qh5", 1, 3.0)
