@@ -51,7 +51,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 def late_arrivals(games: DataFrame, max_lag_days: int = 30) -> DataFrame:
     """Store rows stored more than ``max_lag_days`` after the game, or filed in another month."""
-    lag = F.unix_seconds("fetched_at") - F.col("end_time")
+    lag = F.unix_micros("fetched_at") / 1_000_000 - F.col("end_time")
     wrong = utc_month("end_time", sep="_") != F.col("month")
     return (games.where(F.col("end_time").isNotNull())
             .where((lag > max_lag_days * 86400) | wrong)

@@ -23,7 +23,7 @@ d AS (SELECT player, CAST(floor(end_time / 86400) AS INTEGER) AS day, avg(rating
 l AS (SELECT player, max(day) AS last_day, max_by(level, day) AS last_level, sum(n) AS games FROM d GROUP BY player),
 f AS (SELECT l.player, l.games, l.last_day, l.last_level, l.last_day - min(d.day) AS span,
              regr_slope(d.level, CAST(d.day - l.last_day AS DOUBLE)) AS slope
-      FROM d JOIN l USING (player) WHERE l.last_day - d.day <= 180 GROUP BY ALL),
+      FROM d JOIN l USING (player) WHERE l.last_day - d.day <= 180 GROUP BY l.player, l.games, l.last_day, l.last_level),
 t AS (SELECT *, CASE WHEN span >= 30 THEN slope * span / (span + 60.0) ELSE 0.0 END AS trend FROM f)
 SELECT player, CAST(games AS BIGINT) AS games, DATE '1970-01-01' + last_day AS last_day, last_level AS last_rating,
        trend AS slope_per_day, DATE '1970-01-01' + last_day + 30 AS forecast_day,
