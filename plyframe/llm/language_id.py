@@ -87,20 +87,26 @@ def train(docs: DataFrame, per_language: int = 400, landmarks: int = 256, ridge:
     languages = sorted({lang for lang, _ in rows})
     if not rows:
         return Model([], np.zeros((SIZE, 0), np.float32))
-    sets = np.unpackbits(np.frombuffer(b"".join(g for _, g in rows), np.uint8).reshape(len(rows), -1), axis=1)
-    sets = sets.astype(np.float32)
-    sets /= np.sqrt(sets.sum(1, keepdims=True))
-    picked = sets[np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int)]
+    packed = np.frombuffer(b"".join(g for _, g in rows), np.uint8).reshape(len(rows), -1)
+    picked = _unit_sets(packed[np.linspace(0, len(rows) - 1, min(landmarks, len(rows))).astype(int)])
+    alike = np.concatenate([_unit_sets(packed[at:at + BATCH]) @ picked.T for at in range(0, len(rows), BATCH)])
     values, vectors = np.linalg.eigh((picked @ picked.T).astype(np.float64))
     used = values > 1e-6 * values.max()
     root = vectors[:, used] / np.sqrt(values[used])
-    features = (sets @ picked.T) @ root
+    features = alike @ root
     target = np.where(np.array([lang for lang, _ in rows])[:, None] == np.array(languages), 1.0, -1.0)
     solved = np.linalg.solve(features.T @ features + ridge * len(rows) / len(languages) * np.eye(features.shape[1]),
                              features.T @ target)
     return Model(languages, (picked.T @ (root @ solved)).astype(np.float32))
 
 
+def _unit_sets(packed: np.ndarray) -> np.ndarray:
+    """Packed n-gram sets as rows of length one."""
+    sets = np.unpackbits(packed, axis=1).astype(np.float32)
+    sets /= np.sqrt(sets.sum(1, keepdims=True))
+    return sets
+
+
 def language(text: Column, model: Model) -> Column:
     """``struct(lang, score)`` of each whole text.
 
