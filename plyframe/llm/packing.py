@@ -17,6 +17,10 @@ from plyframe.llm.storage import stored
 from plyframe.llm.vocabulary import TextEncoder, as_bytes
 
 
+#: Documents whose ids a task holds at a time.
+SLICE = 500
+
+
 def tokenized(docs: DataFrame, ranks_path: str, end_id: int, id_col: str = "doc_id",
               text_col: str = "text") -> DataFrame:
     """``(doc_id, ids, tokens, partition, start)``: ids with the end id, and the place in the partition.
@@ -25,7 +29,7 @@ def tokenized(docs: DataFrame, ranks_path: str, end_id: int, id_col: str = "doc_
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, partition, start = TextEncoder(ranks_path), as_bytes([end_id]), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (whole.slice(at, SLICE) for whole in batches for at in range(0, whole.num_rows, SLICE)):
             ids = [encode(t.as_py() or "") + end for t in batch.column(1)]
             tokens = [len(x) // 4 for x in ids]
             starts = []
