@@ -73,14 +73,14 @@ def sentence_runs(docs: DataFrame, min_words: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """``(doc_id, first, last)``: sentences of each run that also occurs earlier.
 
-    The first place of a run is the one with the smallest doc_id, then sentence. Counts
-    are aggregated before they join back, so a passage in a third of all documents is
-    one row there, facing a join side that Spark can split.
+    The first place of a run is the one with the smallest doc_id, then sentence. Only runs
+    with a second place are kept, one row each, before they join back: a passage in a
+    third of all documents then faces a single row, in a join that Spark can split.
     """
     found = stored(sentence_runs(docs, min_words))
     earliest = (found.groupBy("hash").agg(F.min(F.struct("doc_id", "first")).alias("origin"),
                                           F.max(F.struct("doc_id", "first")).alias("latest"))
-                .where("origin != latest").select("hash", "origin"))
+                .where("origin != latest").select("hash", "origin").checkpoint())
     return (found.join(earliest, "hash").where(F.struct("doc_id", "first") != F.col("origin"))
             .select("doc_id", "first", "last"))
 
