@@ -114,7 +114,7 @@ def search_plan(both: np.ndarray, n: int, max_bits: int) -> list[tuple[list[int]
                     work = 0.0
                     if t >= 0:
                         pairs = n * n / 2 * within[: t + 1].sum()
-                        work = pairs + PROBE_COST * n * len(flips(part, t))
+                        work = pairs + PROBE_COST * n * len(Flips(part, t))
                     key = spent + t + 1
                     if key <= max_bits + 1 and cost + work < step.get(key, (float("inf"),))[0]:
                         step[key] = (cost + work, [*chosen, (part, t)])
@@ -124,7 +124,7 @@ def search_plan(both: np.ndarray, n: int, max_bits: int) -> list[tuple[list[int]
     return [(part, t) for part, t in best[1] if t >= 0]
 
 
-class flips:
+class Flips:
     """Masks of up to half the threshold (rounded up) of a part's bits, as a sized sequence.
 
     Two values within t of each other meet when both flip up to half of t bits.
@@ -153,7 +153,7 @@ def _meeting_points(plan: list[tuple[list[int], int]]) -> Column:
 
 def _part_points(k: int, part: list[int], t: int) -> Column:
     own = F.col("fingerprint").bitwiseAND(F.lit(signed(sum(1 << b for b in part))))
-    masks = F.array(*[F.lit(f).cast("long") for f in flips(part, t)])
+    masks = F.array(*[F.lit(f).cast("long") for f in Flips(part, t)])
     if t == 1:  # of two values one bit apart, the one with the bit set comes to the other
         masks = F.filter(masks, lambda f: (f == 0) | (F.col("fingerprint").bitwiseAND(f) != 0))
     return F.transform(masks, lambda f: F.struct(F.lit(k).alias("part"), own.bitwiseXOR(f).alias("value")))

@@ -1,6 +1,7 @@
 """Near-duplicate groups equal a brute-force comparison of every pair."""
 
 import random
+import re
 
 import pytest
 import xxhash
@@ -11,7 +12,7 @@ from plyframe.llm import simhash_dedup as sd
 
 def plain_simhash(text, k=4):
     low = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-    words = [w for w in __import__("re").split(r"[\x20\x09-\x0D]+", low) if w]
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", low) if w]
     if not words:
         return 0
     grams = [" ".join(words[i:i + k]) for i in range(max(1, len(words) - k + 1))]
