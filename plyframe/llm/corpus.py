@@ -25,17 +25,18 @@ def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
 
 def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document, of the next one, and of a text made half of each, with their likeness."""
-    docs = documents(spark, root).select("doc_id", "text", fingerprints.fingerprint(F.col("text")).alias("print"))
-    both = fingerprints.with_next(docs, ["text", "print"]).withColumn(
-        "edited", fingerprints.edited(F.col("text"), F.col("next_text")))
-    both = both.withColumn("edited_print", fingerprints.fingerprint(F.col("edited")))
+    docs = fingerprints.with_next(documents(spark, root).select("doc_id", "text"), ["text"])
+    edited = docs.select("doc_id", "text", fingerprints.edited(F.col("text"), F.col("next_text")).alias("edited"))
+    sized = edited.select("*", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
+                          F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
+    prints = fingerprints.with_fingerprints(sized, ["text", "edited"]).checkpoint()
+    both = fingerprints.with_next(prints, ["text_print"])
     return both.select(
-        "doc_id", F.char_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        simhash_dedup.hex_fingerprint(F.col("print")).alias("fingerprint"),
+        "doc_id", "n_chars", "edited_sha256",
+        simhash_dedup.hex_fingerprint(F.col("text_print")).alias("fingerprint"),
         simhash_dedup.hex_fingerprint(F.col("edited_print")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        fingerprints.likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+        fingerprints.likeness(F.col("text_print"), F.col("edited_print")).alias("near_edited"),
+        fingerprints.likeness(F.col("text_print"), F.col("next_text_print")).alias("near_next"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

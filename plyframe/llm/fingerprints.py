@@ -9,31 +9,38 @@ from pyspark.sql import functions as F
 BITS = 64
 
 
-def fingerprint(text: Column) -> Column:
-    """64-bit SimHash of a whole text over its distinct words, as a signed long.
-
-    Every word hashes to 64 signed votes that weigh as much as it has letters: long words
-    tell texts apart, short ones are everywhere. A bit is set when over half the weight
-    votes for it. Case and punctuation don't count. Texts that are null or have no word
-    give 0.
-    """
-    words = F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")), "")
-    terms = F.transform(words, lambda w: F.struct(F.xxhash64(w).alias("hash"), F.char_length(w).alias("weight")))
-    return F.transform(F.array(terms), _majority)[0]
+def with_fingerprints(docs: DataFrame, texts: list[str]) -> DataFrame:
+    """``docs`` with ``<column>_print`` in place of each of the ``texts`` columns.
 
+    The 64-bit SimHash of a whole text over its distinct words, as a signed long. Every
+    word hashes to 64 signed votes that weigh as much as it has letters: long words tell
+    texts apart, short ones are everywhere. A bit is set when over half the weight votes
+    for it. Case and punctuation don't count. Texts that are null or have no word give 0.
+    Repeated rows stay repeated.
 
-def _majority(terms: Column) -> Column:
-    """Votes for bits k and k + 32 are summed side by side in one long."""
-    zero, lanes = F.lit(0).cast("long"), F.lit(0x0000000100000001)
-    weight = F.aggregate(terms, zero, lambda a, t: a + t["weight"])
-    halves = []
+    Words are exploded and summed up again within the task that reads a text; only one
+    row of sums per text moves.
+    """
+    kept = ["_row", *[c for c in docs.columns if c not in texts]]
+    words = F.array(*[F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(t, F.lit(""))), r"[^\p{L}\p{N}]+")), "")
+                      for t in texts])
+    terms = (docs.withColumn("_row", F.monotonically_increasing_id())
+             .select(*kept, F.posexplode(words).alias("_text", "_words"))
+             .select(*kept, "_text", F.explode_outer("_words").alias("_word"))
+             .select(*kept, "_text", F.coalesce(F.xxhash64("_word"), F.lit(0)).alias("_hash"),
+                     F.coalesce(F.char_length("_word"), F.lit(0)).cast("long").alias("_weight")))
+    # Votes for bits k and k + 32 are summed side by side in one long.
+    votes = [F.sum(F.col("_weight") * F.shiftrightunsigned("_hash", k).bitwiseAND(F.lit(0x0000000100000001))).alias(f"_v{k}")
+             for k in range(BITS // 2)]
+    sums = terms.groupBy(*kept, "_text").agg(F.sum("_weight").alias("_all"), *votes)
+    value = F.lit(0).cast("long")
     for k in range(BITS // 2):
-        votes = F.aggregate(terms, zero, lambda a, t: a + t["weight"] * F.shiftrightunsigned(t["hash"], k)
-                            .bitwiseAND(lanes))
-        halves.append(F.transform(F.array(votes), lambda v: F.when(2 * v.bitwiseAND(F.lit(0xFFFFFFFF)) > weight, _bit(k))
-                                  .otherwise(zero).bitwiseOR(F.when(2 * F.shiftrightunsigned(v, 32) > weight, _bit(k + 32))
-                                                             .otherwise(zero)))[0])
-    return F.aggregate(F.array(*halves), zero, lambda a, half: a.bitwiseOR(half))
+        low, high = F.col(f"_v{k}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"_v{k}", 32)
+        for bit, count in ((k, low), (k + 32, high)):
+            value = value + F.when(2 * count > F.col("_all"), _bit(bit)).otherwise(0)
+    found = sums.select(*kept, "_text", value.alias("_print"))
+    return found.groupBy(*kept).agg(*[F.max(F.when(F.col("_text") == k, F.col("_print"))).alias(f"{t}_print")
+                                      for k, t in enumerate(texts)]).drop("_row")
 
 
 def _bit(k: int) -> Column:

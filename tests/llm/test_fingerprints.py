@@ -19,9 +19,9 @@ def test_likeness_follows_shared_words(spark):
     base = rng.sample(words, 300)
     texts = [" ".join(base), " ".join(base).upper() + "!", " ".join(base[:270] + rng.sample(words, 30)),
              " ".join(base[:150] + rng.sample(words, 150)), " ".join(rng.sample(words, 300))]
-    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").withColumn("p", fp.fingerprint(F.col("text")))
-    first = rows.where("k = 0").select(F.col("p").alias("q"))
-    near = {r.k: r.near for r in rows.crossJoin(first).select("k", fp.likeness(F.col("p"), F.col("q")).alias("near")).collect()}
+    rows = fp.with_fingerprints(spark.createDataFrame(list(enumerate(texts)), "k int, text string"), ["text"])
+    first = rows.where("k = 0").first().text_print
+    near = {r.k: r.near for r in rows.select("k", fp.likeness(F.col("text_print"), F.lit(first)).alias("near")).collect()}
     assert near[0] == near[1] == 1 and near[2] > near[3] > near[4] and near[2] > 0.75
 
 
@@ -62,7 +62,19 @@ def test_edited_counts_code_points(spark):
 
 
 def test_odd_rows(spark):
-    docs = odd_documents(spark).withColumn("print", fp.fingerprint(F.col("text")))
-    assert {r.print for r in docs.where("text is null or trim(text) = ''").collect()} == {0}
-    assert docs.groupBy("text").agg(F.count_distinct("print").alias("n")).where("n > 1").count() == 0
-    assert fp.with_next(docs, ["text"]).count() == docs.count()
+    docs = odd_documents(spark)
+    rows = fp.with_fingerprints(docs.withColumn("copy", F.col("text")), ["text"]).collect()
+    assert len(rows) == docs.count() == fp.with_next(docs, ["text"]).count()
+    assert {r.text_print for r in rows if not (r.copy or "").strip()} == {0}
+    assert len({(r.copy, r.text_print) for r in rows}) == len({r.copy for r in rows})
+    assert fp.with_fingerprints(docs.where("false"), ["text"]).count() == 0
+
+
+def test_votes_match_definition(spark):
+    text = "The quick Brown fox, the lazy dog " * 3
+    words = spark.createDataFrame([(w,) for w in {w.lower() for w in text.replace(",", "").split()}], "w string")
+    hashes = [(r.h % 2**64, len(r.w)) for r in words.select("w", F.xxhash64("w").alias("h")).collect()]
+    total = sum(n for _, n in hashes)
+    want = sum(1 << b for b in range(64) if 2 * sum(n for h, n in hashes if h >> b & 1) > total)
+    got = fp.with_fingerprints(spark.createDataFrame([(1, text)], "k int, text string"), ["text"]).first()
+    assert got.text_print == signed(want)
