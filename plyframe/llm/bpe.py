@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from plyframe.llm.vocabulary import SPLIT_PATTERN, TextEncoder, as_bytes, encoding, ranks
 
 
+#: So many distinct pieces of text are remembered at a time while cutting.
+KNOWN_PIECES = 1 << 17
+
+
 class _Numbers(dict):
     """Text after a space -> the numbers of its pre-tokens in ``words``, as bytes; each distinct text is cut once."""
 
@@ -75,6 +79,8 @@ def blocks(docs: DataFrame, block_chars: int) -> DataFrame:
                 places.append(numbers.of(first) + b"".join(map(numbers.__getitem__, rest)))
                 ids.append(doc_id)
                 chars += len(text)
+                if len(numbers) > KNOWN_PIECES:
+                    numbers.clear()
                 if chars >= block_chars:
                     yield done(batch.column(0).type)
                     block += 1
@@ -151,14 +157,14 @@ def encode(docs: DataFrame, ranks_path: str, block_chars: int = 1 << 25) -> Data
                 words: dict[int, bytes] = {}
                 for part in (found if found.is_valid else []):
                     ends = np.cumsum(_numbers(part["sizes"]), dtype=np.int64).tolist()
-                    ids = _numbers(part["ids"]).tobytes()
-                    words.update(zip(_numbers(part["at"]).tolist(), [ids[a:b] for a, b in zip([0, *ends], ends)]))
+                    ids = _numbers(part["ids"]).data.cast("B")
+                    words.update(zip(_numbers(part["at"]).tolist(), (bytes(ids[a:b]) for a, b in zip([0, *ends], ends))))
                 numbers, start, names, texts, size = _numbers(places), 0, [], [], 0
                 for owner in owners.as_py():
                     names.append(owner["doc_id"])
                     texts.append(b"".join(map(words.__getitem__, numbers[start:start + owner["n"]].tolist())))
                     start, size = start + owner["n"], size + len(texts[-1])
-                    if size > 1 << 24:
+                    if size > 1 << 22:
                         yield _texts_batch(names, texts, owners.type.value_type[0].type)
                         names, texts, size = [], [], 0
                 if names:
@@ -189,8 +195,7 @@ def decode(ids: Column, ranks_path: str) -> Column:
     @F.arrow_udf("binary")
     def run(values: pa.Array) -> pa.Array:
         table = token_bytes(ranks_path)
-        return pa.array([None if v is None else b"".join(map(table.__getitem__, np.frombuffer(v, "<u4").tolist()))
-                         for v in values.to_pylist()], pa.binary())
+        return pa.array((b"".join(map(table.__getitem__, _token_ids(v))) if v.is_valid else None for v in values), pa.binary())
     return run(ids)
 
 
@@ -198,6 +203,9 @@ def decimal_sha256(ids: Column) -> Column:
     """SHA-256 (hex) of the decimal ids joined by one space."""
     @F.arrow_udf("string")
     def run(values: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(" ".join(map(str, np.frombuffer(v, "<u4").tolist())).encode()).hexdigest()
-                         for v in values.to_pylist()])
+        return pa.array((hashlib.sha256(" ".join(map(str, _token_ids(v))).encode()).hexdigest() for v in values), pa.string())
     return run(ids)
+
+
+def _token_ids(value: pa.Scalar) -> list[int]:
+    return np.frombuffer(value.as_buffer(), "<u4").tolist()
