@@ -8,6 +8,7 @@ highest sum; elements that are never main text don't score and are left out of i
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,15 +27,21 @@ INLINE = set("""a abbr b bdi bdo big br button cite code data del dfn em font i
 #: Elements whose content is never main text.
 DROPPED = set("""aside audio button canvas datalist dialog footer form head iframe math menu nav noscript object select
     script style svg template textarea title video""".split())
-#: Parts of class, id or role that say the same of any other element.
+#: Whole class names, ids or roles that say the same of any other element.
 NOISE = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disclaimer disqus footer masthead menu modal nav navbar navigation
     newsletter notice notices popup promo promotion related share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget""".split())
+    toolbar widget
+    ad-banner ad-container ad-slot ad-unit ad-wrapper comment-list comments-area cookie-banner cookie-consent
+    cookie-notice disqus_thread main-menu main-navigation nav-menu newsletter-signup page-footer related-articles
+    related-posts share-buttons site-footer site-navigation social-links social-share widget-area""".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Classes of an ``article`` that is a reader's comment.
+COMMENT = {"comment", "comment-body"}
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?</\1\s*>|<[!?][^>]*>
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>""", re.S | re.I | re.X)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TAG_FLOOR = 0.01
 
 
@@ -61,23 +68,34 @@ def closings(items: list[tuple[str, str, str]]) -> dict[int, int]:
     return ends
 
 
+def names(name: str, attributes: str) -> set[str]:
+    """Class names, id and role of an element; a heading's id only says what its section is about."""
+    return {word for kind, *values in NAMED.findall(attributes) if kind.lower() != "id" or name not in HEADINGS
+            for word in "".join(values).lower().split()}
+
+
 def is_noise(name: str, attributes: str, in_main: bool) -> bool:
     if name in DROPPED or name == "header" and not in_main:
         return True
     if not attributes or name in MAIN or name in ("html", "body"):
         return False
-    given = " ".join("".join(found) for found in NAMED.findall(attributes)).lower()
-    return not NOISE.isdisjoint(re.split(r"[^a-z]+", given))
+    return not NOISE.isdisjoint(names(name, attributes))
 
 
 def marked(items: list[tuple[str, str, str]]) -> tuple[list[bool], list[bool]]:
-    """For each item, whether its text can be main text, and whether it lies in an element that claims to be it."""
+    """For each item, whether its text can be main text, and whether it lies in an element that claims to be it.
+
+    An element around an ``article`` or ``main`` is never left out, unless that is a comment.
+    """
     ends, usable, main = closings(items), [], []
+    claims = [k for k, (name, attributes, _) in enumerate(items)
+              if name in MAIN and COMMENT.isdisjoint(names(name, attributes))]
     dropped_to = main_to = -1
     for k, (name, attributes, _) in enumerate(items):
         if name in MAIN:
             main_to = max(main_to, ends.get(k, len(items)))
-        if k >= dropped_to and name and name[0] != "/" and k in ends and is_noise(name, attributes, k < main_to):
+        if (k >= dropped_to and name and name[0] != "/" and k in ends and is_noise(name, attributes, k < main_to)
+                and bisect(claims, k) == bisect(claims, ends[k])):
             dropped_to = ends[k]
         usable.append(k >= dropped_to)
         main.append(k < main_to)

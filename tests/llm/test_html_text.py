@@ -29,3 +29,14 @@ def test_pages(spark):
     got = {r.url: r.text for r in pages.select("url", html_text.extracted(F.col("html"), costs).alias("text")).collect()}
     assert got == {k: v[1] for k, v in PAGES.items()}
     assert html_text.tag_costs(pages.where("false")) == {}
+
+
+def test_elements_around_an_article_stay(spark):
+    body = f"<h1>Head</h1><p>{WORDS}</p><h2 id='related'>Social media</h2><p data-id='share'>End.</p>"
+    want = f"Head\n{WORDS}\nSocial media\nEnd."
+    for opening in ["div class='content-sidebar-wrap'", "div class='site has-sidebar'", "div class='sidebar'", "form id=page"]:
+        tag = opening.split()[0]
+        assert html_text.main_text(f"<body><{opening}><article>{body}</article></{tag}></body>", {}) == want, opening
+        assert html_text.main_text(f"<div class='no-sidebar'>{body}</div>", {}) == want
+    comments = "<ol class='comments'><li><article class='comment'>Nice one</article></li></ol>"
+    assert html_text.main_text(f"<main>{body}{comments}<div class='wide cookie-banner'>Accept</div></main>", {}) == want
