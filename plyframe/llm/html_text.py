@@ -82,12 +82,14 @@ def is_noise(name: str, attributes: str, in_main: bool) -> bool:
     return not NOISE.isdisjoint(names(name, attributes))
 
 
-def marked(items: list[tuple[str, str, str]]) -> tuple[list[bool], list[bool]]:
-    """For each item, whether its text can be main text, and whether it lies in an element that claims to be it.
+def marked(items: list[tuple[str, str, str]]) -> tuple[list[bool], list[bool], list[bool]]:
+    """For each item, whether its text can be main text, whether its tag counts, and whether it lies in an element
+    that claims to be main text.
 
-    An element around an ``article`` or ``main`` is never left out, unless that is a comment.
+    Tags of elements that are never main text don't count, the closing one included. An
+    element around an ``article`` or ``main`` is never left out, unless that is a comment.
     """
-    ends, usable, main = closings(items), [], []
+    ends, usable, counted, main = closings(items), [], [], []
     claims = [k for k, (name, attributes, _) in enumerate(items)
               if name in MAIN and COMMENT.isdisjoint(names(name, attributes))]
     dropped_to = main_to = -1
@@ -98,8 +100,9 @@ def marked(items: list[tuple[str, str, str]]) -> tuple[list[bool], list[bool]]:
                 and bisect(claims, k) == bisect(claims, ends[k])):
             dropped_to = ends[k]
         usable.append(k >= dropped_to)
+        counted.append(k > dropped_to)
         main.append(k < main_to)
-    return usable, main
+    return usable, counted, main
 
 
 def known(name: str) -> str:
@@ -111,10 +114,10 @@ def known(name: str) -> str:
 def main_text(page: str | None, costs: dict[str, float]) -> str:
     """The text of the best region, one line per block; empty if no word scores."""
     items = parts(page or "")
-    usable, _ = marked(items)
+    usable, counted, _ = marked(items)
     best, span, total, start = 0.0, (0, 0), 0.0, 0
     for k, (name, _, text) in enumerate(items):
-        if name:
+        if name and counted[k]:
             total -= costs.get(known(name), TAG_FLOOR)
         if total <= 0:
             total, start = 0.0, k
@@ -139,7 +142,7 @@ def tag_costs(pages: DataFrame, words: float = 50.0, html_col: str = "html") ->
     """Cost of each tag, in words, from all pages with an ``article`` or ``main`` element.
 
     A tag that never stands in the main text costs ``words``, one that always does next to
-    nothing. Counts are summed by tag first; there are at most twice as many as element
+    nothing. Tags of menus, adverts and other elements that are left out anyway don't count. Counts are summed by tag first; there are at most twice as many as element
     names known here. Without such pages every tag costs next to nothing.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +150,10 @@ def tag_costs(pages: DataFrame, words: float = 50.0, html_col: str = "html") ->
         for batch in batches:
             for page in batch.column(0):
                 items = parts(page.as_py() or "")
-                _, main = marked(items)
+                _, counted, main = marked(items)
                 if any(main):
-                    for (name, _, _), is_main in zip(items, main):
-                        if name:
+                    for (name, _, _), counts, is_main in zip(items, counted, main):
+                        if name and counts:
                             seen[known(name)] += 1
                             inside[known(name)] += is_main
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array([inside[t] for t in seen], pa.int64()),

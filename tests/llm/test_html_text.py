@@ -40,3 +40,14 @@ def test_elements_around_an_article_stay(spark):
         assert html_text.main_text(f"<div class='no-sidebar'>{body}</div>", {}) == want
     comments = "<ol class='comments'><li><article class='comment'>Nice one</article></li></ol>"
     assert html_text.main_text(f"<main>{body}{comments}<div class='wide cookie-banner'>Accept</div></main>", {}) == want
+
+
+def test_menus_do_not_make_links_and_lists_costly(spark):
+    menu = "<nav><ul>" + "<li><a href='/'>x</a></li>" * 20 + "</ul></nav>"
+    page = (f"<body>{menu}<article><p>Few words <a href='/'>here</a> and there.</p><ul><li>One</li><li>Two</li></ul>"
+            f"<div class='ad'><span>Buy</span></div><p>The end.</p></article>{menu}</body>")
+    plain = f"<body>{menu}<article><p>Only <b>text</b>.</p></article><div><span>Elsewhere</span></div></body>"
+    pages = spark.createDataFrame([(page,)] + [(plain,)] * 9, "html string")
+    costs = html_text.tag_costs(pages)
+    assert costs["span"] > 40 and "nav" not in costs and "/nav" not in costs
+    assert html_text.main_text(page, costs) == "Few words here and there.\nOne\nTwo\nThe end."
