@@ -79,12 +79,12 @@ def _strings(values: list[str]) -> Column:
 
 
 def notice_matches(text: Column, found: Templates) -> Column:
-    """The notices that each line of a text meets best, as structs of ``label``, ``share`` and ``words``.
+    """The notices that each line of a text meets, as structs of ``label``, ``share`` and ``words``.
 
     A line keeps the notices' words it has, rarest first. A notice is a candidate if the
     line has enough such words, one of them from the notice's prefix, and enough words
-    left on both sides from there on; then the overlap is counted. Of several notices that
-    a line meets, those with the most words in it count.
+    left on both sides from there on; then the overlap is counted. A match goes only if a
+    better one on the line has all of its words.
     """
     rows = F.array(*[F.struct(F.lit(n["label"]).alias("label"), _strings(n["tokens"]).alias("tokens"),
                               F.lit(n["need"]).alias("need"), _strings(n["prefix"]).alias("prefix"))
@@ -100,13 +100,17 @@ def notice_matches(text: Column, found: Templates) -> Column:
         return ((F.size(line) >= notice["need"]) & F.arrays_overlap(notice["prefix"], line) & reachable(notice, line)
                 & (F.size(F.array_intersect(notice["tokens"], line)) >= notice["need"]))
 
+    def covered(match: Column, other: Column) -> Column:
+        better = (other["words"] > match["words"]) | (other["words"] == match["words"]) & (other["share"] > match["share"])
+        return better & (F.size(F.array_except(match["shared"], other["shared"])) == 0)
+
     def of_line(line: Column) -> Column:
         def overlap(notice: Column) -> Column:
-            shared = F.size(F.array_intersect(notice["tokens"], line))
-            return F.struct(notice["label"].alias("label"), (shared / F.size(notice["tokens"])).alias("share"),
-                            shared.alias("words"))
+            shared = F.array_intersect(notice["tokens"], line)
+            return F.struct(notice["label"].alias("label"), (F.size(shared) / F.size(notice["tokens"])).alias("share"),
+                            F.size(shared).alias("words"), shared.alias("shared"))
         met = F.transform(F.filter(rows, lambda n: meets(n, line)), overlap)
-        return F.transform(F.array(met), lambda m: F.filter(m, lambda n: n["words"] == F.array_max(m["words"])))[0]
+        return F.transform(F.array(met), lambda m: F.filter(m, lambda n: ~F.exists(m, lambda o: covered(n, o))))[0]
 
     lines = F.transform(F.split(text, "\n"), lambda line: F.array_intersect(_strings(found.vocabulary), words(line)))
     return F.flatten(F.transform(F.filter(lines, lambda line: F.size(line) > 0), of_line))

@@ -35,9 +35,20 @@ def test_notices_match_every_pair_above_the_containment(spark):
            for r in licenses.with_licenses(docs, found).collect()}
     for i, line in enumerate(lines):
         have = set(words(line))
-        met = [(n["label"], len(have & set(n["tokens"])), len(n["tokens"])) for n in found.notices
+        met = [(n["label"], have & set(n["tokens"]), len(n["tokens"])) for n in found.notices
                if len(have & set(n["tokens"])) >= 0.8 * len(n["tokens"])]
-        most = max((shared for _, shared, _ in met), default=0)
-        assert got[i] == {(label, round(shared / size, 6)) for label, shared, size in met if shared == most}, line
+        assert got[i] == {(label, round(len(shared) / size, 6)) for label, shared, size in met if not any(
+            shared <= other and (len(other), -n) > (len(shared), -size) for _, other, n in met)}, line
     assert {k: {label for label, _ in v} for k, v in got.items()} == {
         0: {"mit"}, 1: {"all-rights-reserved"}, 2: {"cc-by-nc"}, 3: {"gpl"}, 4: set(), 5: set(), 6: set()}
+
+
+def labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.with_licenses(docs, licenses.templates(docs)).orderBy("doc_id").collect()
+    return [{n.label for n in r.licenses.notices} for r in rows]
+
+
+def test_every_notice_of_a_line_counts(spark):
+    assert labels(spark, ["All rights reserved. Licensed under the Apache License, Version 2.0.", "Licensed under CC BY 4.0",
+                          "Licensed under CC BY-SA 4.0"]) == [{"all-rights-reserved", "apache"}, {"cc-by"}, {"cc-by-sa"}]
