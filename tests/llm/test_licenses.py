@@ -52,3 +52,14 @@ def labels(spark, texts):
 def test_every_notice_of_a_line_counts(spark):
     assert labels(spark, ["All rights reserved. Licensed under the Apache License, Version 2.0.", "Licensed under CC BY 4.0",
                           "Licensed under CC BY-SA 4.0"]) == [{"all-rights-reserved", "apache"}, {"cc-by"}, {"cc-by-sa"}]
+
+
+def test_notices_run_across_lines_and_blocks(spark):
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided "
+           "that the following conditions\n * are met:")
+    far = "rights " + "word " * 20 + "all " + "word " * 20 + "reserved"
+    both = "Licensed under CC BY 4.0\nLicensed under CC BY-NC 4.0"
+    assert labels(spark, [bsd, far, both]) == [{"bsd"}, set(), {"cc-by", "cc-by-nc"}]
+    edge = licenses.BLOCK
+    texts = ["word " * before + "Licensed under\nCC BY-NC 4.0" + " word" * 300 for before in range(edge - 9, edge + 3)]
+    assert labels(spark, texts) == [{"cc-by-nc"}] * len(texts)
