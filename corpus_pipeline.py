@@ -30,13 +30,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
+    """Keep one document of each near-duplicate group, the one with the smallest id if any has one."""
     return simhash_dedup.drop_near_duplicates(docs).select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents that were nothing else go."""
-    cut = substring_dedup.without_repeats(docs)
+    """Cut passages that an earlier document has; documents that were nothing else go.
+
+    If ids are missing or repeated, rows are told apart by their text too.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        cut = substring_dedup.without_repeats(docs)
+    else:
+        cut = substring_dedup.without_repeats(docs.withColumn("doc_id", simhash_dedup.row_id()))
+        cut = cut.withColumn("doc_id", F.col("doc_id.doc_id"))
     return (cut.where("removed_chars = 0 or trim(text) != ''")
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
 

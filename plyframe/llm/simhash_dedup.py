@@ -275,12 +275,25 @@ def hex_fingerprint(value: Column) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def row_id() -> Column:
+    """An id for rows whose ``doc_id`` may be missing or repeated, in order of doc_id with missing ones last.
+
+    Only rows equal in doc_id and text share it.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("doc_id"),
+                    F.xxhash64(F.lit(1), "doc_id", "text").alias("key"),
+                    F.xxhash64(F.lit(2), "doc_id", "text").alias("other_key"))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The row of ``docs`` with the smallest doc_id of each near-duplicate group, all columns kept.
+    """One row of ``docs`` of each near-duplicate group, all columns kept.
 
-    Of repeated rows with that id one stays; a group made only of rows without a doc_id
-    is dropped, as nothing names the row to keep.
+    It is the one with the smallest doc_id; rows without one come last. Rows are told apart
+    by two hashes of id and text, so neither missing nor repeated ids lose a group. Of rows
+    equal in both one stays.
     """
-    kept = near_duplicate_groups(docs, shingle_words, max_bits).select(
-        F.col("component_id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    groups = near_duplicate_groups(docs.select(row_id().alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = groups.select("component_id").distinct().select("component_id.key", "component_id.other_key")
+    keys = {"_key": row_id()["key"], "_other_key": row_id()["other_key"]}
+    return (docs.withColumns(keys).join(kept.toDF(*keys), [*keys], "left_semi")
+            .dropDuplicates([*keys]).drop(*keys))

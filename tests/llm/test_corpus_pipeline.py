@@ -40,3 +40,17 @@ def test_odd_rows_and_empty_tables(spark, scratch_dir, empty):
     docs = docs.unionByName(clean.select([F.col(f.name).cast(f.dataType) for f in docs.schema])).where(str(not empty))
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == (set() if empty else {99})
+
+
+def test_missing_and_repeated_ids_keep_their_texts(spark, scratch_dir):
+    rng = random.Random(3)
+    texts = [prose(rng) for _ in range(6)]
+    passage = prose(rng, 63)
+    rows = [(None, texts[0]), (None, texts[1]), (7, f"{passage}\n{texts[2]}"), (8, f"{passage}\n{texts[3]}"), (8, texts[4]),
+            (None, f"{passage}\n{texts[5]}")]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, scratch_dir))
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {
+        (None, texts[0]), (None, texts[1]), rows[2], (8, texts[3]), (8, texts[4]), (None, texts[5])}

@@ -84,5 +84,14 @@ def test_odd_documents(spark):
     assert got == [(-1, -1), (-1, 1), (1, 1), (3, 3), (5, 3), (7, 7), (7, 7), (9, 7)]
     kept = sd.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 7]
+    assert sorted((r.doc_id or -1, (r.text or "")[:10]) for r in kept.collect()) == [
+        (-1, "alone here"), (1, "only this"), (3, ""), (7, long[:10])]
     assert sd.near_duplicate_groups(docs.where(F.lit(False))).count() == 0
+
+
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (4, texts[2]), (4, texts[3]), (4, texts[3]), (5, texts[3]),
+            (None, texts[4]), (6, texts[4]), (4, texts[5])]
+    kept = sd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(texts, [None, None, 4, 4, 6, 4]))
