@@ -17,8 +17,14 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those written in no language that the labels cover."""
-    found = language_id.language(F.col("text"), language_id.train(docs))
+    """Drop documents without letters and those written in no language that the labels cover.
+
+    Without any labels, every document with letters stays.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language(F.col("text"), model)
     return (docs.withColumn("_language", found)
             .where((F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SCORE))
             .select(*docs.columns))

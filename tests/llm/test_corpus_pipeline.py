@@ -54,3 +54,9 @@ def test_missing_and_repeated_ids_keep_their_texts(spark, scratch_dir):
         docs = stored(stage(spark, docs, scratch_dir))
     assert {(r.doc_id, r.text) for r in docs.collect()} == {
         (None, texts[0]), (None, texts[1]), rows[2], (8, texts[3]), (8, texts[4]), (None, texts[5])}
+
+
+def test_unlabelled_documents_stay(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "Some text", None), (2, "漢字", None), (3, "12 34 !", None), (4, "", None), (5, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch_dir).collect()} == {1, 2}
