@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe.llm import (bpe, fingerprints, html_text, language_id, licenses, packing, quality, simhash_dedup,
-                          substring_dedup, vocabulary)
+                          substring_dedup, vocabulary, whitening)
 from plyframe.sources.tables import table_path
 
 
@@ -95,3 +95,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = docs.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"),
                         language_id.language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of every complete embedding, one row each."""
+    vectors = whitening.usable(spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding"))
+    model = whitening.fit(vectors)
+    error = whitening.identity_error(vectors, model)
+    shares = F.array(*[F.lit(share) for share in model.explained[:32]]).cast("array<double>")
+    found = vectors.select("vec_id", whitening.whitened(F.col("embedding"), model).alias("found"))
+    return (found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
