@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe.llm import (bpe, fingerprints, html_text, language_id, licenses, packing, quality, simhash_dedup,
-                          substring_dedup, vocabulary, whitening)
+                          substring_dedup, toxicity, vocabulary, whitening)
 from plyframe.sources.tables import table_path
 
 
@@ -97,6 +97,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labelled ones that are not held out."""
+    docs = documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(table_path(root, "labels"))
+    sample = toxicity.sampled(labels.where(~language_id.held_out(F.col("doc_id"))))  # bounded, so it can be broadcast
+    model = toxicity.train(docs.join(F.broadcast(sample), "doc_id"))
+    scored = docs.select("doc_id", language_id.held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The first 32 whitened components of every complete embedding, one row each."""
     vectors = whitening.usable(spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding"))
