@@ -32,8 +32,10 @@ _NOT_MOVES = r'[0-9]+\.+|(?<![^\s()])(?:1-0|0-1|1/2-1/2|\*)(?![^\s()])|[!?]+(?=[
 _TOKEN = r'[()]|[^\s()]+'
 
 
-# A comment with a clock reading, which becomes the token @h:mm:ss_fraction.
-_CLOCK = r'\{[^}]*?\[%clk\s+([0-9]+:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,3}))?\][^}]*\}'
+# The same, with the clock reading of a comment as groups. Every match becomes a token
+# @h:mm:ss_fraction, which is @_ where there is no reading.
+_CLOCKS = (r'(?m)^\[[^\r\n]*\][ \t\r]*$|\{[^}]*?\[%clk\s+([0-9]+:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,3}))?\][^}]*\}'
+           r'|\{[^}]*\}|;[^\r\n]*|\$[0-9]+')
 
 
 def main_line(pgn) -> Column:
@@ -42,7 +44,7 @@ def main_line(pgn) -> Column:
     Side variations are dropped at any nesting depth. Null or empty text gives an empty
     array.
     """
-    return _main_tokens(F.coalesce(_c(pgn), F.lit("")))
+    return _main_tokens(F.regexp_replace(F.coalesce(_c(pgn), F.lit("")), _ASIDES, " "))
 
 
 def clocked_line(pgn) -> Column:
@@ -51,22 +53,33 @@ def clocked_line(pgn) -> Column:
     The reading is the first one in a comment between the move and the next; null when
     there is none.
     """
-    tokens = _main_tokens(F.regexp_replace(F.coalesce(_c(pgn), F.lit("")), _CLOCK, " @$1_$2 "))
-    with_next = F.transform(F.array(tokens), lambda all_tokens: F.transform(
+    marked = F.regexp_replace(F.coalesce(_c(pgn), F.lit("")), _CLOCKS, " @$1_$2 ")
+    tokens = _main_tokens(F.replace(marked, F.lit(" @_ "), F.lit(" ")))
+    with_next = _with(tokens, lambda all_tokens: F.transform(
         all_tokens, lambda token, at: F.struct(token.alias("san"), _clock_ms(F.get(all_tokens, at + 1)).alias("clock_ms"))))
-    return F.filter(with_next[0], lambda ply: ~ply["san"].startswith("@"))
+    return F.filter(with_next, lambda ply: ~ply["san"].startswith("@"))
 
 
 def _clock_ms(token: Column) -> Column:
     """Milliseconds of a clock token; null for any other token."""
-    parts = F.split(F.substring(token, 2, 20), "[:_]")
-    whole = parts[0].cast("long") * 3600 + parts[1].cast("long") * 60 + parts[2].cast("long")
-    return F.when(token.startswith("@"), whole * 1000 + F.rpad(parts[3], 3, "0").cast("long"))
+    def total(parts):
+        whole = parts[0].cast("long") * 3600 + parts[1].cast("long") * 60 + parts[2].cast("long")
+        return whole * 1000 + F.rpad(parts[3], 3, "0").cast("long")
 
+    return F.when(token.startswith("@"), _with(F.split(F.substring(token, 2, 20), "[:_]"), total))
 
-def _main_tokens(raw: Column) -> Column:
+
+def _with(value: Column, then) -> Column:
+    """``then(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
+def _main_tokens(moves: Column) -> Column:
     """Tokens outside side variations; a text with a parenthesis is walked once."""
-    text = F.regexp_replace(F.regexp_replace(raw, _ASIDES, " "), _NOT_MOVES, " ")
+    return _with(F.regexp_replace(moves, _NOT_MOVES, " "), _outside_variations)
+
+
+def _outside_variations(text: Column) -> Column:
     tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
     depth_walk = F.aggregate(
         tokens,

@@ -44,7 +44,7 @@ def approx_opening_popularity(games: DataFrame, min_share: float = 0.02) -> Data
     every task's output to one row per pair, which is as small as a sketch of the
     same pairs would be, so the counts reported are exact.
     """
-    dg = as_views(games).text("tags")
+    dg = as_views(games).with_text
     per = (dg.select(utc_month("end_time").alias("month"), "opening")
            .groupBy("month", "opening").agg(F.count(F.lit(1)).alias("games")))
     total = F.sum("games").over(Window.partitionBy("month"))

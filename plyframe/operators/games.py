@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class
-from plyframe.functions.pgn import clocked_line, main_line, tag
+from plyframe.functions.pgn import tag
+from plyframe.operators.texts import parsed_texts
 from plyframe.schemas import GAME_COLUMNS
 from plyframe.session import checkpoint_dir
 
@@ -30,52 +31,6 @@ def dedupe_games(games: DataFrame, with_counts: bool = False) -> DataFrame:
     return games.where(F.col("uuid").isNotNull()).groupBy("uuid").agg(*aggs)
 
 
-# Values derived from a game's text, by name; each maps the text column to columns.
-TEXT_VALUES = {
-    "tags": lambda pgn: {"eco_tag": tag(pgn, "ECO"), "opening": tag(pgn, "Opening")},
-    "sans": lambda pgn: {"sans": main_line(pgn)},
-    "clocks": lambda pgn: {"plies": clocked_line(pgn)},
-}
-
-
-def dedupe_text_values(games: DataFrame, derive) -> DataFrame:
-    """Like ``dedupe_games``, with values derived from the merged text instead of the text.
-
-    ``derive`` maps the text column to a dict of named columns. The values are
-    computed on every copy before the merge, and only they and a SHA-256 digest of
-    the text cross the shuffle, so the (large) text itself does not move. Copies of a
-    game almost always carry the same text; for the games whose copies differ, the
-    values are recomputed from the largest text, so the result equals deriving
-    from ``dedupe_games(...).pgn``. ``has_text`` tells whether that text is non-empty.
-    """
-    fields = [c for c in GAME_COLUMNS if c not in ("uuid", "pgn") and c in games.columns]
-    pgn = F.col("pgn")
-    has = pgn.isNotNull()
-    values = derive(pgn)
-    rows = games.where(F.col("uuid").isNotNull()).select(
-        "uuid", *fields,
-        F.sha2(pgn, 256).alias("_h"),
-        F.when(has, pgn != "").alias("_text"),
-        *[F.when(has, c).alias(n) for n, c in values.items()])
-    merged = rows.groupBy("uuid").agg(
-        *[F.max(c).alias(c) for c in fields],
-        (F.min("_h") != F.max("_h")).alias("_mixed"),
-        F.max("_text").alias("_text"),
-        *[F.first(n, ignorenulls=True).alias(n) for n in values])
-    mixed = merged.where(F.col("_mixed")).select("uuid")
-    exact = (games.join(mixed, "uuid", "left_semi").groupBy("uuid")
-             .agg(F.max("pgn").alias("_pgn")))
-    exact = exact.select("uuid", (F.col("_pgn") != "").alias("_x_text"),
-                         *[c.alias(f"_x_{n}") for n, c in derive(F.col("_pgn")).items()])
-    out = merged.join(exact, "uuid", "left")
-    pick = F.coalesce(F.col("_mixed"), F.lit(False))
-    return out.select(
-        "uuid", *fields,
-        F.coalesce(F.when(pick, F.col("_x_text")).otherwise(F.col("_text")), F.lit(False))
-        .alias("has_text"),
-        *[F.when(pick, F.col(f"_x_{n}")).otherwise(F.col(n)).alias(n) for n in values])
-
-
 def player_set(games: DataFrame) -> DataFrame:
     """The distinct archive owners, as column ``player``."""
     return games.select("player").where(F.col("player").isNotNull()).distinct()
@@ -113,23 +68,28 @@ class GameViews:
     Reports built from the same store can share one instance, so the dedupe
     shuffle runs once. With ``materialize`` the distinct games and players are
     checkpointed to the session's checkpoint folder (a reliable, shared copy that
-    also cuts the lineage every later job would otherwise recompute).
+    also cuts the lineage every later job would otherwise recompute). ``texts`` is the
+    table of parsed texts of (at least) these games, see ``operators.texts``; without it
+    the texts are parsed when they are needed. ``with_text`` and ``players`` take stored
+    results of the properties of these names.
     """
 
     def __init__(self, games: DataFrame, materialize: bool = False,
-                 players: DataFrame | None = None):
+                 players: DataFrame | None = None, texts: DataFrame | None = None,
+                 with_text: DataFrame | None = None):
         self.games = games
         self._materialize = materialize
         if materialize:
             checkpoint_dir(games.sparkSession)
         self._distinct = None
         self._players = players
-        self._text = {}
+        self._texts = texts
+        self._with_text = with_text
 
     @property
     def distinct(self) -> DataFrame:
         """One row per game (``dedupe_games``). When materialized, the merged text is
-        left out of the checkpoint: text-based reports use ``text()`` instead."""
+        left out of the checkpoint: text-based reports use ``with_text`` instead."""
         if self._distinct is None:
             if self._materialize:
                 self._distinct = dedupe_games(self.games.drop("pgn")).checkpoint()
@@ -144,12 +104,18 @@ class GameViews:
             self._players = p.checkpoint() if self._materialize else p
         return self._players
 
-    def text(self, kind: str) -> DataFrame:
-        """Distinct games that have non-empty text, with values ``kind`` of ``TEXT_VALUES``."""
-        if kind not in self._text:
-            df = dedupe_text_values(self.games, TEXT_VALUES[kind]).where(F.col("has_text"))
-            self._text[kind] = df.checkpoint() if self._materialize else df
-        return self._text[kind]
+    @property
+    def with_text(self) -> DataFrame:
+        """Distinct games that have non-empty text, with what it says in place of the text:
+        ``eco_tag``, ``opening`` and for every main-line ply ``sans`` and ``clocks_ms``."""
+        if self._with_text is None:
+            texts = parsed_texts(self.games) if self._texts is None else self._texts
+            if self._materialize and self._texts is None:
+                texts = texts.checkpoint()
+            games = self.distinct if self._materialize else dedupe_games(self.games.drop("pgn"))
+            self._with_text = games.join(texts.where("has_text").select(
+                "uuid", "eco_tag", F.col("opening"), "sans", "clocks_ms"), "uuid")
+        return self._with_text
 
     def played(self, distinct: DataFrame | None = None) -> DataFrame:
         return played_games(self.distinct if distinct is None else distinct, self.players)

@@ -1,43 +1,35 @@
 """Plies, scores and first blunders.
 
-The evaluation work is done per game, not per player: a game's plies are joined
-to their stored scores once, and one window over the game's plies gives the drop
-in White's view at every ply. A player's view is then a sign flip, so a game
-between two tracked players is never scanned twice. The first blunder for each
-colour is a per-game minimum. The players' names ride along with the plies, so
-the whole chain needs the game merge's shuffle on ``uuid`` and nothing else of
-that size: scores join per game, the window and the per-game minimum reuse the
-partitioning, and the tracked-player filter applies to the small per-game result.
+The evaluation work is done per game, not per player: a game's moves meet a map of its
+stored scores, and each ply finds its own score and that of the ply before in the map. A
+player's view is then a sign flip, so a game between two tracked players is never scanned
+twice. The first blunder for each colour is a per-game minimum. Moves come from the table
+of parsed texts, which is bucketed by game, so only games without their text and scores
+move.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyframe.functions.columns import game_class, score_cp
-from plyframe.functions.pgn import main_line
-from plyframe.operators.games import GameViews, as_views
-from plyframe.operators.openings import has_text, opening_records
+from plyframe.operators.games import as_views
+from plyframe.operators.openings import opening_records
 
 
 THRESHOLD_CP = 150
 
 
-def plies_of(games_one_per_uuid: DataFrame, keep=()) -> DataFrame:
-    """(uuid, move_index, san) for every main-line ply of games with text.
+def plies_of(games: DataFrame, keep=()) -> DataFrame:
+    """(uuid, move_index, san) for every main-line ply of games with their moves in ``sans``.
 
-    The input has either ``pgn`` or the token array ``sans`` (from
-    ``GameViews.text("sans")``). Columns ``keep`` of the game are carried on every ply.
+    Columns ``keep`` of the game are carried on every ply.
     """
-    if "sans" in games_one_per_uuid.columns:
-        src, tokens = games_one_per_uuid, F.col("sans")
-    else:
-        src, tokens = games_one_per_uuid.where(has_text()), main_line("pgn")
-    return (src.select("uuid", *keep, F.posexplode(tokens).alias("move_index", "san"))
+    return (games.select("uuid", *keep, F.posexplode("sans").alias("move_index", "san"))
             .withColumn("move_index", F.col("move_index").cast("long")))
 
 
 def explode_plies(games) -> DataFrame:
-    return plies_of(as_views(games).text("sans"))
+    return plies_of(as_views(games).with_text)
 
 
 def best_scores(ply_scores: DataFrame) -> DataFrame:
@@ -69,28 +61,23 @@ def scores_by_game(ply_scores: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("move_index", "cp"))).alias("_cp"))
 
 
-def attach_evals(plies: DataFrame, ply_scores: DataFrame) -> DataFrame:
-    """Every ply with the normalised score of the position after it (null if unscored).
+def scored_plies(games: DataFrame, ply_scores: DataFrame, keep=(), only_scored: bool = False) -> DataFrame:
+    """Every ply with the score after it (``cp``), the one before (``prev_cp``) and White's drop.
 
-    Scores join on the game id alone, so plies that are already partitioned by game
-    (as they are after the game merge) keep that partitioning for the window that
-    follows; only the scores move.
+    ``games`` has a row per game with its moves in ``sans``. A score is null if the ply has
+    none, the drop is null if either score is. With ``only_scored``, games without any
+    score are left out.
     """
-    j = plies.join(scores_by_game(ply_scores), "uuid", "left")
-    return (j.withColumn("cp", F.try_element_at(F.col("_cp"), F.col("move_index")))
-            .drop("_cp"))
-
+    scored = games.join(scores_by_game(ply_scores), "uuid", "inner" if only_scored else "left")
+    at = F.col("move_index")
+    return (plies_of(scored, keep=("_cp", *keep))
+            .withColumn("cp", F.try_element_at("_cp", at)).withColumn("prev_cp", F.try_element_at("_cp", at - 1)).drop("_cp")
+            .withColumn("wdrop", F.col("prev_cp") - F.col("cp")))
 
-def game_drops(evals: DataFrame) -> DataFrame:
-    """Per game ply: ``prev_cp`` and White's drop ``wdrop = prev_cp - cp``.
 
-    Null at ply 0, when either score is null, and when the previous ply is missing.
-    """
-    w = Window.partitionBy("uuid").orderBy("move_index")
-    prev_idx = F.lag("move_index").over(w)
-    prev_cp = F.when(prev_idx == F.col("move_index") - 1, F.lag("cp").over(w))
-    return (evals.withColumn("prev_cp", prev_cp)
-            .withColumn("wdrop", F.col("prev_cp") - F.col("cp")))
+def attach_evals(games, ply_scores: DataFrame) -> DataFrame:
+    """Every ply with the normalised score of the position after it (null if unscored)."""
+    return scored_plies(as_views(games).with_text, ply_scores).select("uuid", "move_index", "san", "cp")
 
 
 def _flip(c, is_white="is_white"):
@@ -109,13 +96,10 @@ def _player_sides(df: DataFrame, players: DataFrame) -> DataFrame:
         players.select("player"), "player", "left_semi")
 
 
-def player_drops(drops: DataFrame, players: DataFrame) -> DataFrame:
-    """Game plies in each tracked player's view: ``my_cp`` and ``drop_cp``."""
-    return (_player_sides(drops, players)
-            .select("player", "uuid", "move_index", "san", "is_white",
-                    _flip(F.col("cp")).alias("my_cp"),
-                    _flip(F.col("prev_cp")).alias("prev_cp"),
-                    _flip(F.col("wdrop")).alias("drop_cp")))
+def player_drops(drops: DataFrame) -> DataFrame:
+    """Plies of played games in the player's view: ``my_cp``, ``prev_cp`` and ``drop_cp``."""
+    return drops.select("*", _flip(F.col("cp")).alias("my_cp"), _flip(F.col("wdrop")).alias("drop_cp")).withColumn(
+        "prev_cp", _flip(F.col("prev_cp"))).drop("cp", "wdrop")
 
 
 def game_first_blunders(drops: DataFrame, threshold: int = THRESHOLD_CP) -> DataFrame:
@@ -146,13 +130,6 @@ def first_blunders(firsts: DataFrame, players: DataFrame) -> DataFrame:
                     "_f.prev_cp", "_f.new_cp", "_f.drop_cp"))
 
 
-def scored_views(games, ply_scores: DataFrame) -> GameViews:
-    """Views of the games that have scores; the text of all others is never parsed."""
-    views = as_views(games)
-    scored = ply_scores.select("uuid").distinct()
-    return GameViews(views.games.join(scored, "uuid", "left_semi"), players=views.players)
-
-
 class Evaluated:
     """Shared building blocks of the blunder reports over one games and scores input."""
 
@@ -161,18 +138,19 @@ class Evaluated:
         self.views, self.ply_scores = as_views(games), ply_scores
         self.players = self.views.players
 
-    def drops(self, views: GameViews) -> DataFrame:
-        """Every ply of the views' games with its score and White's drop."""
-        plies = plies_of(views.text("sans"), keep=("url", "white_username", "black_username"))
-        return game_drops(attach_evals(plies, self.ply_scores))
+    def player_drops(self, keep=(), only_scored: bool = False) -> DataFrame:
+        """All plies in each player's view, with columns ``keep`` of the game.
 
-    def player_drops(self) -> DataFrame:
-        """All plies in each player's view, those of games without scores included."""
-        return player_drops(self.drops(self.views), self.players)
+        Who played is found on names alone; the moves then join by game.
+        """
+        games = self.views.with_text
+        sides = _player_sides(games.select("uuid", "white_username", "black_username"), self.players)
+        played = games.join(sides.select("uuid", "player", "is_white"), "uuid")
+        return player_drops(scored_plies(played, self.ply_scores, ("player", "is_white", *keep), only_scored))
 
     def first_blunders(self) -> DataFrame:
-        """First blunders; only scored games can have one, so only those are parsed."""
-        drops = self.drops(scored_views(self.views, self.ply_scores))
+        """First blunders; only scored games can have one, so only their moves are looked at."""
+        drops = scored_plies(self.views.with_text, self.ply_scores, ("url", "white_username", "black_username"), True)
         return first_blunders(game_first_blunders(drops, self.threshold), self.players)
 
 
@@ -232,7 +210,7 @@ def blunder_rate_by_time_class(games, ply_scores: DataFrame,
     """
     views = as_views(games)
     scored = ply_scores.select("uuid").distinct()
-    played = (views.played(views.text("tags")).join(scored, "uuid", "left_semi")
+    played = (views.played(views.with_text).join(scored, "uuid", "left_semi")
               .select("player", "uuid", game_class(otherwise="unknown").alias("class")))
     blundered = (Evaluated(views, ply_scores, threshold).first_blunders()
                  .select("player", "uuid", F.lit(1).alias("_b")))
@@ -246,4 +224,4 @@ def unscored_plies(games, ply_scores: DataFrame) -> DataFrame:
     """Plies with no stored non-null score, so a rerun scores only new work."""
     scored = (ply_scores.where(F.col("score_value").isNotNull())
               .select("uuid", "move_index").distinct())
-    return plies_of(as_views(games).text("sans")).join(scored, ["uuid", "move_index"], "left_anti")
+    return plies_of(as_views(games).with_text).join(scored, ["uuid", "move_index"], "left_anti")

@@ -26,7 +26,7 @@ def game_features(games) -> DataFrame:
     views = as_views(games)
     mine, theirs = own("is_white", "white_rating", "black_rating"), own("is_white", "black_rating", "white_rating")
     base, increment = time_control_ms()
-    return views.played(views.text("tags")).select(
+    return views.played(views.with_text).select(
         "player", "uuid", own("is_white", "white_result", "black_result").alias("result"),
         ((mine - theirs) / 400.0).alias("rating_gap"), ((mine - 1500) / 400.0).alias("rating"),
         F.col("is_white").cast("string").alias("white"), game_class(otherwise="unknown").alias("class"),

@@ -15,12 +15,10 @@ def has_text(pgn="pgn"):
 def opening_records(games: DataFrame) -> DataFrame:
     """One record per (player, played game with text): both names, colour, ECO and Opening tags.
 
-    Tags are read from the merged game text as written; a missing header is null.
-    They are taken from each copy before the merge, so the text never crosses a
-    shuffle (see ``dedupe_text_values``).
+    Tags are those of the merged game text as written; a missing header is null.
     """
     views = as_views(games)
-    view = views.played(views.text("tags"))
+    view = views.played(views.with_text)
     return view.select(
         "player", "uuid", "url",
         F.col("white_username").alias("white"), F.col("black_username").alias("black"),

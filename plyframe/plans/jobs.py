@@ -21,8 +21,11 @@ from plyframe.operators import openings as o
 from plyframe.operators import positions as pos
 from plyframe.operators import ratings as r
 from plyframe.operators import training as tr
+from plyframe.operators.elo import elo_replay
 from plyframe.operators.games import pgn_tag_columns
+from plyframe.operators.preparation import opening_preparation
 from plyframe.plans import ingest as p
+from plyframe.plans.texts import shared_views
 from plyframe.sources import archives as a
 from plyframe.sources.tables import read_table
 
@@ -34,6 +37,11 @@ def _games(spark, root):
     return read_table(spark, root, "games")
 
 
+def _texts(spark, root):
+    """Views of the games whose texts are parsed only by the first report that needs them."""
+    return shared_views(_games(spark, root))
+
+
 def dedupe_games_job(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct game: each field's largest non-null value, owners and copies."""
     return g.dedupe_games(_games(spark, root), with_counts=True).select(
@@ -112,41 +120,41 @@ def activity_streaks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def opening_records_job(spark: SparkSession, root: str) -> DataFrame:
     """One opening record per tracked player's played game with text."""
-    return o.opening_records(_games(spark, root)).drop("your_result", "end_time")
+    return o.opening_records(_texts(spark, root)).drop("your_result", "end_time")
 
 
 def opening_score_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """Results and score share per player, colour, opening and UTC month."""
-    return o.opening_results(_games(spark, root), by_month=True).select(
+    return o.opening_results(_texts(spark, root), by_month=True).select(
         "player", "is_white", "opening", "month", "games", "wins", "draws", "losses", "score")
 
 
 def opening_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Games per player, colour and Opening tag."""
-    return o.opening_counts(o.opening_records(_games(spark, root)))
+    return o.opening_counts(o.opening_records(_texts(spark, root)))
 
 
 def top_openings_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten most played openings per player and colour, ranked."""
-    return o.top_openings(_games(spark, root), k=10).select(
+    return o.top_openings(_texts(spark, root), k=10).select(
         "player", "is_white", "rank", "opening", "games")
 
 
 def opening_stats_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten most played openings per player and colour by the Opening tag."""
-    return o.top_openings(_games(spark, root), k=10).select(
+    return o.top_openings(_texts(spark, root), k=10).select(
         "player", "is_white", "opening", "games", "rank")
 
 
 def opening_stats_by_eco_job(spark: SparkSession, root: str) -> DataFrame:
     """The ten most played openings per player and colour by the ECO tag."""
-    return o.top_openings(_games(spark, root), k=10, key="eco").select(
+    return o.top_openings(_texts(spark, root), k=10, key="eco").select(
         "player", "is_white", "eco", "games", "rank")
 
 
 def opening_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Wins, draws, losses and score share per player, colour and opening."""
-    return o.opening_results(_games(spark, root))
+    return o.opening_results(_texts(spark, root))
 
 
 def pgn_tags_job(spark: SparkSession, root: str) -> DataFrame:
@@ -161,12 +169,12 @@ def _scores(spark, root):
 
 
 def _evaluated(spark, root):
-    return m.Evaluated(_games(spark, root), _scores(spark, root))
+    return m.Evaluated(_texts(spark, root), _scores(spark, root))
 
 
 def explode_plies_job(spark: SparkSession, root: str) -> DataFrame:
     """One row per main-line ply of every distinct game with text."""
-    return m.explode_plies(_games(spark, root))
+    return m.explode_plies(_texts(spark, root))
 
 
 def normalise_score_job(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +184,7 @@ def normalise_score_job(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_evals_job(spark: SparkSession, root: str) -> DataFrame:
     """Every ply with the normalised score of the position after it."""
-    return m.attach_evals(m.explode_plies(_games(spark, root)), _scores(spark, root))
+    return m.attach_evals(_texts(spark, root), _scores(spark, root))
 
 
 def perspective_score_job(spark: SparkSession, root: str) -> DataFrame:
@@ -226,17 +234,17 @@ def blunder_timing_job(spark: SparkSession, root: str) -> DataFrame:
 
 def blunder_rate_by_opening_job(spark: SparkSession, root: str) -> DataFrame:
     """Share of each player's scored games per opening with a first blunder."""
-    return m.blunder_rate_by_opening(_games(spark, root), _scores(spark, root))
+    return m.blunder_rate_by_opening(_texts(spark, root), _scores(spark, root))
 
 
 def blunder_rate_by_time_class_job(spark: SparkSession, root: str) -> DataFrame:
     """Share of each player's scored games per time class with a first blunder."""
-    return m.blunder_rate_by_time_class(_games(spark, root), _scores(spark, root))
+    return m.blunder_rate_by_time_class(_texts(spark, root), _scores(spark, root))
 
 
 def unscored_plies_job(spark: SparkSession, root: str) -> DataFrame:
     """Plies that have no stored score yet."""
-    return m.unscored_plies(_games(spark, root), _scores(spark, root))
+    return m.unscored_plies(_texts(spark, root), _scores(spark, root))
 
 
 # Archive index and payloads ----------------------------------------------------
@@ -382,7 +390,7 @@ def approx_rating_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_opening_popularity_job(spark: SparkSession, root: str) -> DataFrame:
     """Openings played in at least 2% of each month's games."""
-    return ap.approx_opening_popularity(_games(spark, root))
+    return ap.approx_opening_popularity(_texts(spark, root))
 
 
 def opponent_components_job(spark: SparkSession, root: str) -> DataFrame:
@@ -394,12 +402,12 @@ def opponent_components_job(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_positions_job(spark: SparkSession, root: str) -> DataFrame:
     """The position after every main-line ply of standard-rules games."""
-    return pos.replay_positions(_games(spark, root))
+    return pos.replay_positions(_texts(spark, root))
 
 
 def score_positions_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct replayed positions scored with the built-in material evaluator."""
-    positions = pos.replay_positions(_games(spark, root))
+    positions = pos.replay_positions(_texts(spark, root))
     return pos.score_positions(positions, pos.material_evaluator, depth=0,
                                partitions=spark.sparkContext.defaultParallelism)
 
@@ -412,7 +420,7 @@ def rating_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 # Training reports, over the store and the games played out to full length -------
 
 def _all_games(spark, root):
-    return _games(spark, root).unionByName(read_table(spark, root, "long_games"))
+    return shared_views(_games(spark, root), read_table(spark, root, "long_games"))
 
 
 def _all_scores(spark, root):
@@ -449,6 +457,31 @@ def shared_position_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return tr.shared_position_scores(_all_games(spark, root), _all_scores(spark, root))
 
 
+def advantage_results_job(spark: SparkSession, root: str) -> DataFrame:
+    """Results of games in which a player stood at least three pawns better or worse."""
+    return tr.advantage_results(_all_games(spark, root), _all_scores(spark, root))
+
+
+def move_accuracy_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean evaluation lost per own move, by time class and month."""
+    return tr.move_accuracy_trend(_all_games(spark, root), _all_scores(spark, root))
+
+
+def better_moves_job(spark: SparkSession, root: str) -> DataFrame:
+    """The best known move in the position of every mistake."""
+    return tr.better_moves(_all_games(spark, root), _all_scores(spark, root))
+
+
+def opening_preparation_job(spark: SparkSession, root: str) -> DataFrame:
+    """At which ply games leave the moves a player usually meets in an opening."""
+    return opening_preparation(_all_games(spark, root))
+
+
+def elo_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's rating after each month, worked out anew from all rated games."""
+    return elo_replay(_all_games(spark, root))
+
+
 def losing_run_results_job(spark: SparkSession, root: str) -> DataFrame:
     """Results by the number of losses that directly preceded the game."""
     return tr.losing_run_results(_all_games(spark, root))
@@ -456,7 +489,7 @@ def losing_run_results_job(spark: SparkSession, root: str) -> DataFrame:
 
 def result_prediction_job(spark: SparkSession, root: str) -> DataFrame:
     """Expected result of every played game, from a model of the others."""
-    return md.result_prediction(_games(spark, root))
+    return md.result_prediction(_texts(spark, root))
 
 
 def blunder_risk_model_job(spark: SparkSession, root: str) -> DataFrame:

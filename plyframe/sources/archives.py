@@ -223,6 +223,18 @@ def accepted_latest(payloads: DataFrame) -> DataFrame:
 
 # Archive files ------------------------------------------------------------------
 
+def archive_files(payloads: DataFrame) -> DataFrame:
+    """``payloads`` with a file ``name`` of its own for each: ``games_<player>_<YYYY_MM>_<n>.json``.
+
+    ``n`` counts the payloads of a player and month from 1. Characters of a player's name
+    that mean something in a path are written as %xx.
+    """
+    month = month_key("url")
+    copy = F.row_number().over(Window.partitionBy("player", month).orderBy("fetched_at", "body"))
+    name = F.concat_ws("_", F.lit("games"), F.url_encode("player"), F.url_encode(month), copy.cast("string"))
+    return payloads.select("*", F.concat(name, F.lit(".json")).alias("name"))
+
+
 def read_archive_files(spark, folder: str, names: str = "games_*.json") -> DataFrame:
     """One row per game object in every file of ``folder`` and below whose name matches ``names``.
 

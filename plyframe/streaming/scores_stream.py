@@ -109,11 +109,11 @@ def first_blunders_stream(scores: DataFrame, games: DataFrame, checkpoint: str,
 
     def publish(batch: DataFrame, batch_id: int) -> DataFrame:
         views = GameViews(games.join(batch.select("uuid").distinct(), "uuid", "left_semi"), players=players)
-        j = batch.join(views.played(views.text("sans")).select("player", "uuid", "is_white"), "uuid")
+        j = batch.join(views.played(views.with_text).select("player", "uuid", "is_white"), "uuid")
         move = F.when(F.col("is_white"), F.col("w_move")).otherwise(F.col("b_move"))
         drop = F.when(F.col("is_white"), F.col("w_drop")).otherwise(F.col("b_drop"))
         rows = j.select("player", "uuid", move.alias("move_index"), drop.alias("drop_cp"))
-        found = rows.join(plies_of(views.text("sans")), ["uuid", "move_index"], "left").select(
+        found = rows.join(plies_of(views.with_text), ["uuid", "move_index"], "left").select(
             "player", "uuid", "move_index", "san", "drop_cp",
             (F.col("san").isNull()).alias(DELETED))
         return found

@@ -241,24 +241,6 @@ def test_jsonl_keeps_nulls_and_empty_output(spark, scratch_dir):
     assert back.count() == 0 and back.columns == OPENING_RECORD.fieldNames()
 
 
-def test_text_values_follow_the_largest_text(spark):
-    from plyframe.operators.games import TEXT_VALUES, dedupe_games, dedupe_text_values
-
-    # Made-up copies of three games: differing texts, a null text, identical texts.
-    a1 = '[Opening "Alpha"]\n\n1. e4 *'
-    a2 = '[Opening "Beta"]\n\n1. d4 d5 *'
-    rows = [("p", "a", "w", "b", a1), ("q", "a", "w", "b", a2), ("p", "b", "w", "b", None),
-            ("q", "b", "w", "b", a1), ("p", "c", "w", "b", ""), ("q", "c", "w", "b", "")]
-    games = game(spark, rows)
-    got = {r.uuid: (r.has_text, r.opening, r.sans) for r in dedupe_text_values(
-        games, lambda p: {**TEXT_VALUES["tags"](p), **TEXT_VALUES["sans"](p)}).collect()}
-    want = {r.uuid: r.pgn for r in dedupe_games(games).collect()}
-    assert want["a"] == max(a1, a2)
-    assert got["a"] == (True, "Beta", ["d4", "d5"])
-    assert got["b"] == (True, "Alpha", ["e4"])
-    assert got["c"][0] is False
-
-
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),
                           st.integers(0, 5 * 86400), st.text("xyz", min_size=1, max_size=3)),

@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 from plyframe.plans import jobs
 
 from conftest import data_root
@@ -46,11 +48,21 @@ def test_scans_read_only_needed_columns(spark):
     assert schemas and all("tcn" not in s and "fen" not in s for s in schemas)
 
 
-def test_blunder_chain_has_one_games_shuffle(spark):
-    text = plan(jobs.first_blunder_job(spark, data_root("sf0.01")))
-    keyed = re.findall(r"hashpartitioning\(([^)]*)\)", text)
-    uuid_only = [k for k in keyed if k.startswith("uuid#") and k.count("#") == 1]
-    # The games with their text values, the hashes that find games whose copies differ,
-    # the exact pass over those few, the per-game score maps and the ids of scored games (used twice).
-    assert len(uuid_only) <= 7
-    assert not re.search(r"SortMergeJoin \[uuid#\d+, move_index", text)
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins are planned as on tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+MOST_SCANS = {"opening_counts": 2, "explode_plies": 1, "first_blunder": 3, "blunder_rate_by_opening": 6,
+              "position_explorer": 3, "time_pressure_mistakes": 5}
+
+
+@pytest.mark.parametrize("name", MOST_SCANS)
+def test_reports_on_large_tables_read_and_move_no_text(spark, no_broadcasts, name):
+    text = plan(getattr(jobs, f"{name}_job")(spark, data_root("sf0.001")))
+    assert text.split("\n\n")[0].count("Scan ") <= MOST_SCANS[name]
+    assert "pgn" not in text
+    assert not any("sans" in line for line in exchange_inputs(text))
