@@ -8,6 +8,7 @@ one per occurrence.
 """
 
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,15 +27,24 @@ from plyframe.llm.vocabulary import SPLIT_PATTERN, TextEncoder, as_bytes, encodi
 KNOWN_PIECES = 1 << 17
 
 
+#: Text whose letters every version of Unicode agrees on.
+SETTLED = re.compile("[\0-\u024f]*")
+
+
 class _Numbers(dict):
-    """Text after a space -> the numbers of its pre-tokens in ``words``, as bytes; each distinct text is cut once."""
+    """Text after a space -> the numbers of its pre-tokens in ``words``, as bytes; each distinct text is cut once.
+
+    What counts as a letter depends on the version of Unicode, and the encoder has its own.
+    So text with characters beyond the Latin ones stays in one piece, which the encoder cuts.
+    """
 
     def __init__(self):
         self.words: dict[str, int] = {}
         self.cut = regex.compile(SPLIT_PATTERN).findall
 
     def of(self, text: str) -> bytes:
-        return as_bytes([self.words.setdefault(w, len(self.words)) for w in self.cut(text)])
+        found = self.cut(text) if SETTLED.fullmatch(text) else [text]
+        return as_bytes([self.words.setdefault(w, len(self.words)) for w in found])
 
     def __missing__(self, piece: str) -> bytes:
         out = self[piece] = self.of(" " + piece)
