@@ -39,8 +39,10 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Classes of an ``article`` that is a reader's comment.
 COMMENT = {"comment", "comment-body"}
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b[^>]*>.*?</\1\s*>|<[!?][^>]*>
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>""", re.S | re.I | re.X)
+#: Elements whose content is plain text up to their closing tag.
+RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title")}
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 TAG_FLOOR = 0.01
 
@@ -48,11 +50,20 @@ TAG_FLOOR = 0.01
 def parts(page: str) -> list[tuple[str, str, str]]:
     """The page in order as ``(tag, attributes, text)``: a tag name, ``/name`` when it closes, with the text after it."""
     out, name, attributes, at = [], "", "", 0
-    for found in TAG.finditer(page):
+    last = page.rfind(">") + 1  # no tag ends beyond, and looking for its end from every < would take forever
+    open_raw = dict(RAW)
+    while found := TAG.search(page, at, last):
         out.append((name, attributes, page[at:found.start()]))
-        slash, tag, rest = (found[2], found[3], found[4]) if found[3] else (found[5], found[6], found[7])
+        slash, tag, rest = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
         name, attributes, at = (slash + tag.lower(), rest, found.end()) if tag else ("", "", found.end())
-    return [*out, (name, attributes, page[at:])]
+        if name in open_raw:
+            if end := open_raw[name].search(page, at):
+                name, attributes, at = "", "", end.end()
+            else:
+                del open_raw[name]  # none of its kind is closed from here on
+        elif found.end() == last and found[0].startswith("<!--") and (len(found[0]) < 7 or not found[0].endswith("-->")):
+            return [*out, ("", "", "")]
+    return [*out, (name, attributes, page[at:].split("<!--")[0])]
 
 
 def closings(items: list[tuple[str, str, str]]) -> dict[int, int]:

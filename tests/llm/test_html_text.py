@@ -1,5 +1,7 @@
 """Main text of made-up pages in several layouts."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from plyframe.llm import html_text
@@ -51,3 +53,11 @@ def test_menus_do_not_make_links_and_lists_costly(spark):
     costs = html_text.tag_costs(pages)
     assert costs["span"] > 40 and "nav" not in costs and "/nav" not in costs
     assert html_text.main_text(page, costs) == "Few words here and there.\nOne\nTwo\nThe end."
+
+
+def test_broken_pages_take_no_longer_than_others():
+    for unit in ["<a ", "<script>", '<a href="x ', "<!-- ", "<title>a"]:
+        started = time.process_time()
+        html_text.main_text(unit * (1_000_000 // len(unit)), {})
+        assert time.process_time() - started < 5, unit
+    assert html_text.main_text("<p>one</p><script>two</script > three <!-- four", {}) == "one\nthree"
