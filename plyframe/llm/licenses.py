@@ -184,12 +184,13 @@ def phrase_places(text: Column) -> Column:
     return F.when(text.rlike("(?i)" + last_two), F.transform(F.array(words(text)), found)[0]).otherwise(none)
 
 
-def with_licenses(docs: DataFrame, found: Templates, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct ``licenses``: ``n_words``, ``places`` of phrases and ``notices`` that it meets.
+def with_licenses(docs: DataFrame, found: Templates, text_col: str = "text", into: str = "licenses") -> DataFrame:
+    """``docs`` with a struct ``into``: ``n_words``, ``places`` of phrases and ``notices`` that it meets.
 
-    Works on whole texts, row by row; a null text counts as empty and matches nothing.
+    Works on whole texts, row by row; a null text counts as empty and matches nothing. A
+    column of ``docs`` called ``into`` is replaced; all others stay.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.withColumn("licenses", F.struct(
+    return docs.withColumn(into, F.struct(
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
         phrase_places(text).alias("places"), notice_matches(text, found).alias("notices")))

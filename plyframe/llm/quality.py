@@ -5,6 +5,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyframe.llm.storage import free_name
+
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 3  # words
@@ -92,8 +94,9 @@ def measures(text: Column, min_repeat: int) -> Column:
 
 
 def with_quality(docs: DataFrame, min_words: int = 50, max_repeat_share: float = 0.5, min_repeat: int = 10,
-                 max_covered_share: float = 0.3, max_repeat: int = 200, text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``quality``: the measures, ``base_failed`` and ``kept``.
+                 max_covered_share: float = 0.3, max_repeat: int = 200, text_col: str = "text",
+                 into: str = "quality") -> DataFrame:
+    """``docs`` with a struct column ``into``: the measures, ``base_failed`` and ``kept``.
 
     A word is a run without ASCII white space. ``n_dup_lines`` counts lines with a word
     that equal an earlier line, ``n_repeat_words`` the words in 3-word windows found
@@ -101,12 +104,14 @@ def with_quality(docs: DataFrame, min_words: int = 50, max_repeat_share: float =
     ``max_repeat_share`` of them in repeated windows. A text that passes is kept unless
     repeats of at least ``min_repeat`` words cover more than ``max_covered_share`` of
     it, or a single one is longer than ``max_repeat`` words. Null texts count as empty
-    and fail; rows never multiply or vanish here.
+    and fail; rows never multiply or vanish here. A column of ``docs`` called ``into`` is
+    replaced; all others stay.
     """
-    q = F.col("_measured")
+    measured = free_name(docs, "measured")
+    q = F.col(measured)
     failed = (q["n_words"] < min_words) | (q["n_repeat_words"] > max_repeat_share * q["n_words"])
     repetitive = (q["n_covered_words"] > max_covered_share * q["n_words"]) | (q["longest_repeat"] > max_repeat)
-    return (docs.withColumn("_measured", measures(F.col(text_col), min_repeat))
-            .withColumn("quality", F.struct(*[q[k].alias(k) for k in FIELDS], failed.alias("base_failed"),
+    return (docs.withColumn(measured, measures(F.col(text_col), min_repeat))
+            .withColumn(into, F.struct(*[q[k].alias(k) for k in FIELDS], failed.alias("base_failed"),
                                             (~failed & ~repetitive).alias("kept")))
-            .drop("_measured"))
+            .drop(measured))

@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from plyframe.session import checkpoint_dir
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``df`` has a column called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once as compressed Parquet below the checkpoint folder and read it back.
 

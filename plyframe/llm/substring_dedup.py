@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.storage import stored
+from plyframe.llm.storage import free_name, stored
 
 
 #: Where a sentence ends: closing punctuation with the white space after it, or a line end.
@@ -85,8 +85,11 @@ def repeated_runs(docs: DataFrame, min_words: int = 25) -> DataFrame:
             .select("doc_id", "first", "last"))
 
 
-def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and the columns ``removed_sentences`` and ``removed_chars``.
+def without_repeats(docs: DataFrame, min_words: int = 25, counts: tuple[str, str] = ("removed_sentences", "removed_chars")) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and how many sentences and characters went.
+
+    These two columns are called as ``counts`` says and replace those of ``docs`` with the
+    same names.
 
     Sentences inside a run of at least ``min_words`` words that occurs earlier in the
     corpus go; the earliest copy and all other text stay as they are. A text that only
@@ -94,7 +97,7 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     compared. Repeated rows of one id count as one document and are cut alike.
     """
     cuts = repeated_runs(docs, min_words).groupBy("doc_id").agg(
-        F.collect_set(F.struct("first", "last")).alias("_cuts"))
+        F.collect_set(F.struct("first", "last")).alias(spans_name := free_name(docs, "cuts")))
 
     @F.arrow_udf("struct<text: string, sentences: int>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -111,9 +114,10 @@ def without_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(counts, pa.int32())],
                                           ["text", "sentences"])
 
-    joined = docs.join(cuts, "doc_id", "left").withColumn("_cut", cut("text", "_cuts"))
-    text = F.coalesce("_cut.text", "text")
+    done = free_name(docs, "done")
+    joined = docs.join(cuts, "doc_id", "left").withColumn(done, cut("text", spans_name))
+    text = F.coalesce(f"{done}.text", "text")
     return joined.select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.col("_cut.sentences").alias("removed_sentences"),
-        F.coalesce(F.char_length("text") - F.char_length(text), F.lit(0)).alias("removed_chars"))
+        *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in counts],
+        F.col(f"{done}.sentences").alias(counts[0]),
+        F.coalesce(F.char_length("text") - F.char_length(text), F.lit(0)).alias(counts[1]))

@@ -42,6 +42,16 @@ def test_odd_rows_and_empty_tables(spark, scratch_dir, empty):
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == (set() if empty else {99})
 
 
+def test_columns_with_clashing_names_stay_as_they_are(spark, scratch_dir):
+    theirs = {"quality": "q", "language": "l", "_language": "m", "removed_chars": "c", "removed_sentences": "s", "cuts": "u", "done": "d"}
+    docs = spark.createDataFrame([(1, prose(random.Random(5)), "xx")], "doc_id long, text string, lang string").withColumns(
+        {"n_chars": F.char_length("text").cast("long"), **{name: F.lit(value) for name, value in theirs.items()}})
+    want = docs.first()
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch_dir)
+        assert docs.first() == want, name
+
+
 def test_missing_and_repeated_ids_keep_their_texts(spark, scratch_dir):
     rng = random.Random(3)
     texts = [prose(rng) for _ in range(6)]

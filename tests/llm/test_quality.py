@@ -47,6 +47,8 @@ def test_verdicts(spark):
 
 def test_odd_rows(spark):
     docs = odd_documents(spark)
-    got = quality.with_quality(docs.drop("quality"))
-    assert got.count() == docs.count() and got.columns == [*docs.drop("quality").columns, "quality"]
+    got = quality.with_quality(docs, into="verdict")
+    assert got.count() == docs.count() and got.columns == [*docs.columns, "verdict"]
+    assert {r.quality for r in got.collect()} == {"theirs", None}
+    assert quality.with_quality(docs).columns == docs.columns
     assert quality.with_quality(docs.where("false")).count() == 0

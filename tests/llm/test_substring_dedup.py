@@ -31,3 +31,5 @@ def test_odd_rows(spark):
     assert got.columns == [*docs.columns, "removed_sentences", "removed_chars"] and got.count() == docs.count()
     assert {r.removed_chars for r in got.where("text = '' and removed_chars = 0").collect()} <= {0}
     assert sd.without_repeats(docs.where("false")).count() == 0
+    again = sd.without_repeats(got)
+    assert again.columns == got.columns and again.agg({"removed_chars": "sum"}).first()[0] == 0
