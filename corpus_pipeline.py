@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plyframe.llm import language_id, packing, quality, simhash_dedup, substring_dedup, vocabulary
 from plyframe.llm.corpus import documents
-from plyframe.llm.storage import stored
+from plyframe.llm.storage import free_name, stored
 
 
 #: Below this score a text is like none of the learned languages.
@@ -24,15 +24,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.language(F.col("text"), model)
-    return (docs.withColumn("_language", found)
-            .where((F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SCORE))
+    name = free_name(docs, "language")
+    return (docs.withColumn(name, language_id.language(F.col("text"), model))
+            .where((F.col(f"{name}.lang") != language_id.UNKNOWN) & (F.col(f"{name}.score") >= MIN_LANGUAGE_SCORE))
             .select(*docs.columns))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules: too short, or repeating themselves."""
-    return quality.with_quality(docs).where("quality.kept").select(*docs.columns)
+    name = free_name(docs, "quality")
+    return quality.with_quality(docs, into=name).where(f"{name}.kept").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +46,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     If ids are missing or repeated, rows are told apart by their text too.
     """
+    counts = free_name(docs, "removed_sentences"), free_name(docs, "removed_chars")
     if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        cut = substring_dedup.without_repeats(docs)
+        cut = substring_dedup.without_repeats(docs, counts=counts)
     else:
-        cut = substring_dedup.without_repeats(docs.withColumn("doc_id", simhash_dedup.row_id()))
+        cut = substring_dedup.without_repeats(docs.withColumn("doc_id", simhash_dedup.row_id()), counts=counts)
         cut = cut.withColumn("doc_id", F.col("doc_id.doc_id"))
-    return (cut.where("removed_chars = 0 or trim(text) != ''")
+    return (cut.where(f"{counts[1]} = 0 or trim(text) != ''")
             .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns))
 
 

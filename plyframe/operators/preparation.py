@@ -28,9 +28,10 @@ def opening_preparation(games, least_games: int = 2, least_share: float = 0.1) -
     start = F.xxhash64("is_white", F.col("opening").isNull(), "opening")
     hashes = F.aggregate("sans", F.array(start), lambda known, san: F.concat(
         known, F.array(F.xxhash64(F.element_at(known, -1), san))))
-    steps = lines.select(*GROUP, "games", hashes.alias("hashes"), F.posexplode("sans").alias("at", "san"))
-    steps = steps.select(*GROUP, "games", "at", "san", F.get("hashes", F.col("at")).alias("before"),
-                         F.element_at("hashes", -1).alias("line"))
+    steps = (lines.select(*GROUP, "games", "sans", hashes.alias("hashes"))
+             .select(*GROUP, "games", F.element_at("hashes", -1).alias("line"), F.posexplode(F.arrays_zip("sans", "hashes")).alias("at", "step"))
+             .select(*GROUP, "games", "line", "at", F.col("step.sans").alias("san"), F.col("step.hashes").alias("before"))
+             .where("san is not null"))  # the last hash has no move after it
     node = ["player", "at", "before"]
     moves = steps.groupBy(*node, "san").agg(F.sum("games").alias("n"))
     rare = (moves.join(moves.groupBy(*node).agg(F.sum("n").alias("all")), node)
