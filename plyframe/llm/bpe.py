@@ -153,6 +153,28 @@ def merged_words(rows: DataFrame, ranks_path: str, held: int = 1_000_000) -> Dat
     return rows.select("word", "block", "at").mapInArrow(run, "block long, at binary, sizes binary, ids binary")
 
 
+class _WordIds:
+    """Token ids of a block's words, side by side in one array."""
+
+    def __init__(self, parts: list[pa.Scalar]):
+        at, sizes, self.ids = (np.concatenate([np.zeros(0, "<u4"), *(_numbers(part[name]) for part in parts)])
+                               for name in ("at", "sizes", "ids"))
+        sizes = (sizes // 4).astype(np.int64)  # these were bytes
+        self.starts, self.sizes = np.zeros((2, int(at.max(initial=0)) + 1), np.int64)
+        self.starts[at], self.sizes[at] = sizes.cumsum() - sizes, sizes
+
+    def of(self, words: np.ndarray, most: int = 1 << 18) -> bytes:
+        """Ids of the words one after the other, as bytes; so many words are looked up at a time."""
+        out = []
+        for at in range(0, len(words), most):
+            some = words[at:at + most]
+            sizes = self.sizes[some]
+            places = np.repeat(self.starts[some] - (sizes.cumsum() - sizes), sizes)
+            places += np.arange(len(places))
+            out.append(self.ids[places].tobytes())
+        return b"".join(out)
+
+
 def encode(docs: DataFrame, ranks_path: str, block_chars: int = 1 << 25) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``.
 
@@ -164,15 +186,11 @@ def encode(docs: DataFrame, ranks_path: str, block_chars: int = 1 << 25) -> Data
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for owners, places, found in zip(*map(batch.column, ("docs", "positions", "found"))):
-                words: dict[int, bytes] = {}
-                for part in (found if found.is_valid else []):
-                    ends = np.cumsum(_numbers(part["sizes"]), dtype=np.int64).tolist()
-                    ids = _numbers(part["ids"]).data.cast("B")
-                    words.update(zip(_numbers(part["at"]).tolist(), (bytes(ids[a:b]) for a, b in zip([0, *ends], ends))))
+                words = _WordIds(list(found) if found.is_valid else [])
                 numbers, start, names, texts, size = _numbers(places), 0, [], [], 0
                 for owner in owners.as_py():
                     names.append(owner["doc_id"])
-                    texts.append(b"".join(map(words.__getitem__, numbers[start:start + owner["n"]].tolist())))
+                    texts.append(words.of(numbers[start:start + owner["n"]]))
                     start, size = start + owner["n"], size + len(texts[-1])
                     if size > 1 << 22:
                         yield _texts_batch(names, texts, owners.type.value_type[0].type)
