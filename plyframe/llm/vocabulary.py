@@ -44,7 +44,7 @@ class TextEncoder:
 
     cuts = re.compile(r"(?<=\S) (?=\S)")
 
-    def __init__(self, path: str, most: int = 1 << 18):
+    def __init__(self, path: str, most: int = 1 << 16):
         self.encoding, self.most, self.known = encoding(path), most, _Pieces(encoding(path))
 
     def __call__(self, text: str) -> bytes:
