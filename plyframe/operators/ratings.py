@@ -9,6 +9,7 @@ from plyframe.functions.columns import (
     cutoff_epoch, game_class, is_rapid, own, points, utc_date, utc_month,
 )
 from plyframe.operators.games import GameViews, as_views, games_ending_since, played_games
+from plyframe.session import checkpoint_dir
 
 
 def player_view(games) -> DataFrame:
@@ -50,7 +51,8 @@ def rating_trend(games: DataFrame, as_of: dt.date | str | None = None, days: int
     There is no upper bound on the date. ``rank`` orders each player's rows by
     (end_time, uuid). Only games with a copy inside the window reach the game merge
     (``games_ending_since``), and the ranking is done per player and day
-    (``rank_by_day``), so a very busy player is not ranked in one task.
+    (``rank_by_day``), so a very busy player is not ranked in one task. The merged rows are
+    checkpointed, as ranking reads them twice.
     """
     cut = cutoff_epoch(as_of, days)
     views = games if isinstance(games, GameViews) else games_ending_since(games, cut)
@@ -58,7 +60,8 @@ def rating_trend(games: DataFrame, as_of: dt.date | str | None = None, days: int
             .where(F.col("end_time") >= cut)
             .select("player", "uuid", utc_date("end_time").alias("game_date"),
                     "end_time", "your_rating"))
-    return rank_by_day(rows, "player", "game_date", ["end_time", "uuid"])
+    checkpoint_dir(rows.sparkSession)
+    return rank_by_day(rows.checkpoint(), "player", "game_date", ["end_time", "uuid"])
 
 
 def rank_by_day(rows: DataFrame, group: str, day: str, order: list[str]) -> DataFrame:

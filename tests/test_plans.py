@@ -5,6 +5,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from plyframe.plans import jobs
 
@@ -28,10 +29,14 @@ def exchange_inputs(text: str) -> list[str]:
             if b.startswith("Exchange") and "Input" in b]
 
 
-def test_trend_pushes_the_cut_and_stays_in_the_jvm(spark):
-    text = plan(jobs.rating_trend_job(spark, data_root("sf0.01")))
-    assert "GreaterThanOrEqual(end_time," in text
-    assert not any(n in text for n in PYTHON_NODES)
+def test_trend_pushes_the_cut_and_stays_in_the_jvm(spark, monkeypatch):
+    merged = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *args: merged.append(plan(df)) or checkpoint(df, *args))
+    ranked = plan(jobs.rating_trend_job(spark, data_root("sf0.01")))
+    assert len(merged) == 1 and "GreaterThanOrEqual(end_time," in merged[0]
+    assert merged[0].split("\n\n")[0].count("Scan parquet") <= 3 and "Scan parquet" not in ranked
+    assert not any(n in merged[0] + ranked for n in PYTHON_NODES)
 
 
 def test_opening_reports_never_shuffle_game_text(spark):
