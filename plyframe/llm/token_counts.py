@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 
 def token_blocks(spark: SparkSession, path: str, width: int, block_tokens: int) -> DataFrame:
@@ -29,6 +30,10 @@ def token_blocks(spark: SparkSession, path: str, width: int, block_tokens: int)
                 whole, (k * size + 1).cast("int"), F.lit(size)))).alias("block", "tokens")))
 
 
+def _before(order: str, *groups: str) -> WindowSpec:
+    return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def document_tokens(spark: SparkSession, path: str, end_id: int, width: int = 2,
                     block_tokens: int = 1 << 20) -> DataFrame:
     """``(document, tokens, file, position)`` for every document of the token files below ``path``.
@@ -40,7 +45,7 @@ def document_tokens(spark: SparkSession, path: str, end_id: int, width: int = 2,
 
     Each block is searched on its own by one vectorised comparison. What a block cannot
     know, the ids of a document that began earlier and the number of documents before
-    it, comes from prefix sums over one row per block.
+    it, comes from prefix sums: over the blocks of each file, then over one row per file.
     """
     kind = np.dtype({2: "<u2", 4: "<u4"}[width])
 
@@ -56,18 +61,25 @@ def document_tokens(spark: SparkSession, path: str, end_id: int, width: int = 2,
 
     found = token_blocks(spark, path, width, block_tokens).mapInArrow(
         scan, "file string, block int, size long, ends array<long>, tokens array<long>").checkpoint()
-    before = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    last = F.col("base") + F.col("last")
-    placed = (found.select("file", "block", "size", F.size("ends").alias("n"), F.array_max("ends").alias("last"))
-              .withColumn("base", F.coalesce(F.sum("size").over(before), F.lit(0)))
-              .withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-              .withColumn("begun", F.col("base") - 1 - F.coalesce(F.max(last).over(before), F.lit(-1))))
+    sizes = (found.select("file", "block", "size", F.size("ends").alias("n"), F.array_max("ends").alias("last"))
+             .withColumn("base", F.coalesce(F.sum("size").over(_before("block", "file")), F.lit(0)))
+             .withColumn("last", F.col("base") + F.col("last")))
+    files = (sizes.groupBy("file").agg(F.sum("size").alias("size"), F.sum("n").alias("n"), F.max("last").alias("last"))
+             .withColumn("file_base", F.coalesce(F.sum("size").over(_before("file")), F.lit(0)))
+             .withColumn("file_first", F.coalesce(F.sum("n").over(_before("file")), F.lit(0)))
+             .withColumn("last", F.col("file_base") + F.col("last"))
+             .withColumn("file_open", F.coalesce(F.max("last").over(_before("file")), F.lit(-1))).checkpoint())
+    last = F.coalesce(F.col("file_base") + F.max("last").over(_before("block", "file")), F.col("file_open"))
+    placed = (sizes.join(files.select("file", "file_base", "file_first", "file_open"), "file")
+              .select("file", "block",
+                      (F.col("file_first") + F.coalesce(F.sum("n").over(_before("block", "file")), F.lit(0))).alias("first"),
+                      (F.col("file_base") + F.col("base") - 1 - last).alias("begun")))
     documents = (found.select("file", "block", F.posexplode(F.arrays_zip("ends", "tokens")).alias("k", "document"))
-                 .join(placed.select("file", "block", "first", "begun"), ["file", "block"])
+                 .join(placed, ["file", "block"])
                  .select((F.col("first") + F.col("k")).alias("document"),
                          (F.col("document.tokens") + F.when(F.col("k") == 0, F.col("begun")).otherwise(0)).alias("tokens"),
                          "file", (F.col("block").cast("long") * block_tokens + F.col("document.ends")).alias("position")))
-    rest = (placed.agg(F.sum("n").alias("document"), (F.sum("size") - 1 - F.coalesce(F.max(last), F.lit(-1))).alias("tokens"))
+    rest = (files.agg(F.sum("n").alias("document"), (F.sum("size") - 1 - F.coalesce(F.max("last"), F.lit(-1))).alias("tokens"))
             .where("tokens > 0").select("document", "tokens", F.lit(None).cast("string").alias("file"),
                                         F.lit(None).cast("long").alias("position")))
     return documents.unionByName(rest)

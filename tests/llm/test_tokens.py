@@ -1,6 +1,7 @@
 """Encoding, packing and token files agree with the tokenizer libraries and round-trip."""
 
 import os
+import random
 from array import array
 
 import pytest
@@ -62,3 +63,24 @@ def test_separators_are_found_across_blocks_and_files(spark, scratch_dir, block_
             out.write(array("H", ids).tobytes())
     rows = token_counts.document_tokens(spark, scratch_dir, 2, 2, block_tokens).orderBy("document").collect()
     assert [(r.document, r.tokens, r.position) for r in rows] == [(0, 3, 3), (1, 0, 4), (2, 6, 2), (3, 1, 4), (4, 2, None)]
+
+
+@pytest.mark.parametrize("width, block_tokens", [(2, 7), (4, 64), (2, 1 << 20)])
+def test_token_counts_match_a_plain_scan(spark, scratch_dir, width, block_tokens):
+    chance = random.Random(width * block_tokens)
+    stream, files = [], [chance.randrange(1, 300) for _ in range(12)]
+    for k, size in enumerate(files):  # some files hold no separator at all, one nothing else
+        rare = 2 if k == 5 else chance.choice([3, 30, 10_000])
+        ids = [2 if k == 5 or chance.randrange(rare) == 0 else chance.randrange(3, 60_000) for _ in range(size)]
+        stream += [(f"part-{k:02}.bin", at, i) for at, i in enumerate(ids)]
+        with open(os.path.join(scratch_dir, f"part-{k:02}.bin"), "wb") as out:
+            out.write(b"".join(i.to_bytes(width, "little") for i in ids))
+    want, tokens = [], 0
+    for file, at, i in stream:
+        if i == 2:
+            want.append((len(want), tokens, file, at))
+        tokens = 0 if i == 2 else tokens + 1
+    if tokens:
+        want.append((len(want), tokens, None, None))
+    rows = token_counts.document_tokens(spark, scratch_dir, 2, width, block_tokens).orderBy("document").collect()
+    assert [(r.document, r.tokens, r.file and os.path.basename(r.file), r.position) for r in rows] == want
