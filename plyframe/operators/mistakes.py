@@ -66,9 +66,10 @@ def scored_plies(games: DataFrame, ply_scores: DataFrame, keep=(), only_scored:
 
     ``games`` has a row per game with its moves in ``sans``. A score is null if the ply has
     none, the drop is null if either score is. With ``only_scored``, games without any
-    score are left out.
+    score are left out. The join never broadcasts: packed lists of moves and scores are many
+    times larger in memory than their files.
     """
-    scored = games.join(scores_by_game(ply_scores), "uuid", "inner" if only_scored else "left")
+    scored = games.join(scores_by_game(ply_scores).hint("merge"), "uuid", "inner" if only_scored else "left")
     at = F.col("move_index")
     return (plies_of(scored, keep=("_cp", *keep))
             .withColumn("cp", F.try_element_at("_cp", at)).withColumn("prev_cp", F.try_element_at("_cp", at - 1)).drop("_cp")
@@ -145,7 +146,7 @@ class Evaluated:
         """
         games = self.views.with_text
         sides = _player_sides(games.select("uuid", "white_username", "black_username"), self.players)
-        played = games.join(sides.select("uuid", "player", "is_white"), "uuid")
+        played = games.join(sides.select("uuid", "player", "is_white").hint("merge"), "uuid")
         return player_drops(scored_plies(played, self.ply_scores, ("player", "is_white", *keep), only_scored))
 
     def first_blunders(self) -> DataFrame:

@@ -7,9 +7,12 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from plyframe.operators import training as tr
+from plyframe.operators.games import GameViews
 from plyframe.plans import jobs
 
 from conftest import data_root
+from test_edge_cases import MOVES, game, scores
 
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
@@ -71,3 +74,21 @@ def test_reports_on_large_tables_read_and_move_no_text(spark, no_broadcasts, nam
     assert text.split("\n\n")[0].count("Scan ") <= MOST_SCANS[name]
     assert "pgn" not in text
     assert not any("sans" in line for line in exchange_inputs(text))
+
+
+def uuid_broadcasts(df) -> int:
+    return len(re.findall(r"\) BroadcastHashJoin[^\n]*\nLeft keys \[\d\]: \[uuid#", plan(df)))
+
+
+def evaluated_game(spark, folder):
+    games = game(spark, [("me", "a", "me", "x", MOVES)])
+    views = GameViews(games)
+    frames = {"players": views.players, "texts": views.with_text, "scores": scores(spark, [("a", [0, 0, -300, -300])])}
+    for name, rows in frames.items():
+        rows.write.parquet(f"{folder}/{name}")
+    players, texts, known = (spark.read.parquet(f"{folder}/{name}") for name in frames)
+    return GameViews(games, players=players, with_text=texts), known
+
+
+def test_better_moves_broadcasts_no_moves_or_scores(spark, scratch_dir):
+    assert uuid_broadcasts(tr.better_moves(*evaluated_game(spark, scratch_dir))) == 0
