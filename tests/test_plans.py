@@ -92,3 +92,7 @@ def evaluated_game(spark, folder):
 
 def test_better_moves_broadcasts_no_moves_or_scores(spark, scratch_dir):
     assert uuid_broadcasts(tr.better_moves(*evaluated_game(spark, scratch_dir))) == 0
+
+
+def test_position_explorer_broadcasts_no_positions(spark, scratch_dir):
+    assert uuid_broadcasts(tr.position_explorer(evaluated_game(spark, scratch_dir)[0])) == 0
