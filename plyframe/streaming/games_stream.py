@@ -7,11 +7,9 @@ folder and an output folder, runs the query until the source has no more data
 so a restart resumes where the last committed batch ended.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plyframe.functions.columns import game_class, own, utc_date
 from plyframe.operators.games import played_games
@@ -116,36 +114,21 @@ FEED_SCHEMA = T.StructType([
 _FEED_ORDER = ["fetched_at", "player", "end_time", "white_username", "black_username"]
 
 
-def _first_arrival(key, batches, state):
-    """Emit a game's earliest copy the first time the game is seen; remember it.
-
-    The copies arrive in Arrow chunks; only the earliest row so far is kept, so a
-    game with very many copies never sits in memory whole.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        cand = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-        best = cand.sort_values(_FEED_ORDER, kind="mergesort", na_position="last").head(1)
-    state.update((True,))
-    yield best[FEED_SCHEMA.fieldNames()]
-
-
 def new_game_feed(rows: DataFrame, checkpoint: str, out: str) -> None:
     """Append each game once, from its earliest copy, the first time any copy arrives.
 
-    The per-game state is one flag, kept in the checkpointed state store, so a
-    restart never emits a game twice.
+    The state per game is its earliest copy and the times of the first and last batch that
+    brought one. A game is new if both are the current batch, so a restart never emits a
+    game twice. Nulls sort last.
     """
     ensure(rows.sparkSession, out, FEED_SCHEMA)
-    feed = (rows.where(F.col("uuid").isNotNull()).select(*FEED_SCHEMA.fieldNames())
-            .groupBy("uuid")
-            .applyInPandasWithState(_first_arrival, FEED_SCHEMA, "seen boolean", "append",
-                                    GroupStateTimeout.NoTimeout))
-    _run(feed.writeStream.outputMode("append").foreachBatch(batch_writer(out)), checkpoint)
+    order = F.struct(*[part for c in _FEED_ORDER for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    now = F.current_timestamp()
+    feed = (rows.where(F.col("uuid").isNotNull()).select("uuid", order.alias("copy"), now.alias("arrived"))
+            .groupBy("uuid").agg(F.min("copy").alias("copy"), F.min("arrived").alias("first"), F.max("arrived").alias("last"))
+            .where((F.col("first") == now) & (F.col("last") == now))
+            .select("uuid", "copy.*").select(*FEED_SCHEMA.fieldNames()))
+    _run(feed.writeStream.outputMode("update").foreachBatch(batch_writer(out)), checkpoint)
 
 
 def read_feed(spark: SparkSession, out: str) -> DataFrame:

@@ -12,6 +12,7 @@ from plyframe.streaming import payload_stream as ps
 from plyframe.streaming import scores_stream as ss
 
 from test_edge_cases import MOVES, game, scores
+from test_plans import plan
 
 
 def stage(df, folder, parts):
@@ -135,3 +136,21 @@ def test_latest_rating_merges_copies_first(spark, scratch_dir):
     stage(rows, src, [1, 2])
     gs.latest_rating(stream(spark, "games", src), ck, out)
     assert [(r.player, r["class"], r.rating) for r in gs.read_latest_rating(spark, out).collect()] == [("me", "blitz", 1500)]
+
+
+def test_new_game_feed_takes_the_earliest_copy_of_a_batch(spark, scratch_dir):
+    rows = game(spark, [("x", "a", None, "x", None), ("me", "a", "me", "x", None), ("me", "a", None, "x", None)])
+    rows = rows.withColumn("fetched_at", F.lit("2024-02-01").cast("timestamp")).withColumn("_part", F.lit(1))
+    src, ck, out = (os.path.join(scratch_dir, n) for n in ("src", "ck", "out"))
+    stage(rows, src, [1])
+    gs.new_game_feed(stream(spark, "games", src), ck, out)
+    assert [(r.uuid, r.player, r.white_username) for r in gs.read_feed(spark, out).collect()] == [("a", "me", "me")]
+
+
+def test_new_game_feed_calls_no_python(spark, scratch_dir, monkeypatch):
+    feeds = []
+    monkeypatch.setattr(gs, "_run", lambda writer, checkpoint: feeds.append(writer._df))
+    src, ck, out = (os.path.join(scratch_dir, n) for n in ("src", "ck", "out"))
+    stage(game(spark, [("me", "a", "me", "x", None)]).withColumn("_part", F.lit(1)), src, [1])
+    gs.new_game_feed(stream(spark, "games", src), ck, out)
+    assert "Pandas" not in plan(feeds[0])
