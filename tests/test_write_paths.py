@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plyframe.operators.activity import StoreCheckFailed, store_validation, write_defect_report
 from plyframe.plans.ingest import ingest_archives, latest_snapshots, payload_upsert
-from plyframe.schemas import TABLES
+from plyframe.schemas import STORE, TABLES
 from plyframe.sources.store import read_store, write_snapshots, write_store
 
 
@@ -70,6 +70,23 @@ def test_upsert_is_idempotent_and_keeps_other_months(spark, scratch_dir):
         assert snapshot(spark, store) == [("p", "2024_01", "x"), ("p", "2024_02", "z")]
 
 
+def test_new_store_is_written_without_hadoop_and_replaced_by_month(spark, scratch_dir):
+    # Made-up player names for the test, with characters that folder names must escape.
+    players = ["007", "a/b=c%", "é [x]", "p q"]
+    games = spark.createDataFrame([(p, f"2024_0{m}", f"{m}{i}") for p in players for m in (1, 2) for i in range(3)],
+                                  "player string, month string, uuid string")
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORE.fields if f.name not in games.columns]
+    games, store = games.select("*", *columns), os.path.join(scratch_dir, "store")
+    write_store(games, store, rows_per_file=2)
+    files = [f for _, _, names in os.walk(store) for f in names]
+    # Hadoop would add a checksum file to each, at the cost of further processes.
+    assert len(files) == 16 and all(f.startswith("part-") for f in files)
+    assert snapshot(spark, store) == sorted((r.player, r.month, r.uuid) for r in games.collect())
+    write_store(games.where("month = '2024_02' and uuid = '20'"), store)
+    assert snapshot(spark, store) == sorted(
+        (p, m, u) for p in players for m, u in (("2024_01", "10"), ("2024_01", "11"), ("2024_01", "12"), ("2024_02", "20")))
+
+
 def test_snapshots_are_written_whole(spark, scratch_dir):
     pretty = json.dumps({"games": [{"uuid": "a"}]}, indent=2)
     index = index_rows(spark, ["2024/01", "2024/02"])
