@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plyframe.operators.activity import StoreCheckFailed, store_validation, write_defect_report
 from plyframe.plans.ingest import ingest_archives, latest_snapshots, payload_upsert
 from plyframe.schemas import STORE, TABLES
-from plyframe.sources.store import read_store, write_snapshots, write_store
+from plyframe.sources.store import read_snapshots, read_store, write_snapshots, write_store
 
 
 BASE = "https://h/pub/player/p/games/"
@@ -101,6 +101,18 @@ def test_snapshots_are_written_whole(spark, scratch_dir):
     assert open(files[0]).read().rstrip("\n") == pretty
 
 
+def test_new_snapshots_are_written_without_hadoop_and_replaced_by_month(spark, scratch_dir):
+    # Made-up player names and payload texts for the test.
+    rows = [("a/b=c%", "2024_01", "one\ntwo\n"), ("é x", "2024_02", ""), ("007", "2024_02", "é")]
+    snaps, out = spark.createDataFrame(rows, "player string, month string, body string"), os.path.join(scratch_dir, "snap")
+    write_snapshots(snaps, out)
+    # Hadoop would add a checksum file to each.
+    assert [f for _, _, names in os.walk(out) for f in names] == ["part-00000.txt"] * 3
+    assert sorted(map(tuple, read_snapshots(spark, out).collect())) == sorted(rows)
+    write_snapshots(snaps.where("player = 'a/b=c%'").withColumn("body", F.lit("new")), out)
+    assert sorted(map(tuple, read_snapshots(spark, out).collect())) == sorted([("a/b=c%", "2024_01", "new"), *rows[1:]])
+
+
 def test_defect_report_fails_above_limit(spark, scratch_dir):
     cols = [f.name for f in TABLES["games"].fields]
     rec = dict.fromkeys(cols)
