@@ -15,6 +15,7 @@ from plyframe.functions.columns import DRAW_RESULTS, game_class, own
 from plyframe.operators.games import as_views
 from plyframe.operators.mistakes import Evaluated
 from plyframe.operators.training import time_control_ms
+from plyframe.session import checkpoint_dir
 
 
 HASHED = 1 << 12
@@ -35,9 +36,13 @@ def game_features(games) -> DataFrame:
 
 
 def _fitted(rows: DataFrame, known, columns: list[str]) -> DataFrame | None:
-    """``rows`` with ``probability``, learned from the known labels that are not held out."""
+    """``rows`` with ``probability``, learned from the known labels that are not held out.
+
+    The rows are checkpointed, as fitting reads them several times.
+    """
+    checkpoint_dir(rows.sparkSession)
     hasher = FeatureHasher(inputCols=columns, outputCol="features", numFeatures=HASHED)
-    hashed = hasher.transform(rows.fillna(0.0))
+    hashed = hasher.transform(rows.fillna(0.0).checkpoint())
     training = hashed.where(known & ~F.col("held_out"))
     if training.select("label").distinct().limit(2).count() < 2:
         return None

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from plyframe.functions.columns import MATE_CP
 from plyframe.operators.games import GameViews, player_set
-from plyframe.operators.mistakes import THRESHOLD_CP, plies_of
+from plyframe.operators.mistakes import THRESHOLD_CP
 from plyframe.session import checkpoint_dir
 from plyframe.streaming.changelog import DELETED, batch_writer, ensure, read_latest
 
@@ -107,20 +107,24 @@ def first_blunders_stream(scores: DataFrame, games: DataFrame, checkpoint: str,
                 .applyInPandasWithState(_update_game(threshold), GAME_RESULT, "best string",
                                         "update", GroupStateTimeout.NoTimeout))
 
-    def publish(batch: DataFrame, batch_id: int) -> DataFrame:
-        views = GameViews(games.join(batch.select("uuid").distinct(), "uuid", "left_semi"), players=players)
-        j = batch.join(views.played(views.with_text).select("player", "uuid", "is_white"), "uuid")
+    write = batch_writer(out)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # Both are read several times: the state of a game and the store only once.
+        results = batch.persist()
+        brought = games.join(results.select("uuid").distinct(), "uuid", "left_semi").persist()
+        views = GameViews(brought, players=players)
+        j = results.join(views.played(views.with_text).select("player", "uuid", "is_white", "sans"), "uuid")
         move = F.when(F.col("is_white"), F.col("w_move")).otherwise(F.col("b_move"))
         drop = F.when(F.col("is_white"), F.col("w_drop")).otherwise(F.col("b_drop"))
-        rows = j.select("player", "uuid", move.alias("move_index"), drop.alias("drop_cp"))
-        found = rows.join(plies_of(views.with_text), ["uuid", "move_index"], "left").select(
-            "player", "uuid", "move_index", "san", "drop_cp",
-            (F.col("san").isNull()).alias(DELETED))
-        return found
+        found = j.select("player", "uuid", move.alias("move_index"), F.get("sans", move).alias("san"), drop.alias("drop_cp"))
+        write(found.withColumn(DELETED, F.col("san").isNull()), batch_id)
+        brought.unpersist()
+        results.unpersist()
 
     ensure(scores.sparkSession, out, BLUNDER_SCHEMA)
     q = (per_game.writeStream.outputMode("update")
-         .foreachBatch(batch_writer(out, publish))
+         .foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 

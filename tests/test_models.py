@@ -6,6 +6,7 @@ from plyframe.operators import models
 from plyframe.schemas import TABLES
 
 from test_edge_cases import game, scores
+from test_plans import plan
 
 
 def built(spark, n=400):
@@ -32,6 +33,12 @@ def test_blunder_risk(spark):
     assert sum((r.risk > 0.5) == r.blundered for r in seen) > 0.9 * len(seen) > 20
 
 
+def test_predictions_read_no_game_again(spark):
+    known = scores(spark, [(f"g{i}", [0, 0, -300 if i % 10 < 5 else 0]) for i in range(0, 400) if i % 3])
+    for rows in (models.result_prediction(built(spark)), models.blunder_risk(built(spark), known)):
+        assert "Exchange" not in plan(rows) and "Join" not in plan(rows)
+
+
 def test_nothing_to_learn(spark):
     none = spark.createDataFrame([], TABLES["games"])
     assert models.result_prediction(none).count() == 0

@@ -74,6 +74,21 @@ def test_first_blunders_follow_rescores(spark, scratch_dir):
     assert got == [(r.player, r.move_index, r.drop_cp) for r in batch.collect()] == [("me", 4, 300)]
 
 
+def test_first_blunders_read_a_batch_and_its_games_once(spark, scratch_dir, monkeypatch):
+    plans = []
+
+    def batch_writer(path, *prepare):
+        return lambda df, batch: plans.append(plan(prepare[0](df, batch) if prepare else df))
+
+    monkeypatch.setattr(ss, "batch_writer", batch_writer)
+    src, ck, out = (os.path.join(scratch_dir, n) for n in ("src", "ck", "out"))
+    stage(scores(spark, [("g", [0, 0, -200])]).withColumn("_part", F.lit(1)), src, [1])
+    ss.first_blunders_stream(stream(spark, "ply_scores", src), game(spark, [("me", "g", "me", "x", MOVES)]), ck, out)
+    # What is read several times comes from a stored copy.
+    tree = plans[0].split("\n\n")[0].split("InMemoryRelation")[0]
+    assert "InMemoryTableScan" in tree and "Scan ExistingRDD" not in tree
+
+
 def test_payload_stream_keeps_newest_accepted_month(spark, scratch_dir):
     # Made-up payloads for the test; the third has a mistyped end_time.
     url = "https://h/pub/player/p/games/2024/01"

@@ -87,6 +87,21 @@ def test_new_store_is_written_without_hadoop_and_replaced_by_month(spark, scratc
         (p, m, u) for p in players for m, u in (("2024_01", "10"), ("2024_01", "11"), ("2024_01", "12"), ("2024_02", "20")))
 
 
+def test_months_that_a_store_lacks_are_written_without_hadoop(spark, scratch_dir):
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in STORE.fields if f.name not in ("player", "month", "uuid")]
+    store = os.path.join(scratch_dir, "store")
+
+    def write(*rows):
+        games = spark.createDataFrame(rows, "player string, month string, uuid string").select("*", *columns)
+        write_store(games.repartition(3), store)
+
+    write(("p", "2024_01", "a"), ("p", "2024_02", "b"))
+    write(("p", "2024_02", "c"), ("p", "2024_03", "d"), ("p", "2024_03", "e"))
+    assert snapshot(spark, store) == [("p", "2024_01", "a"), ("p", "2024_02", "c"), ("p", "2024_03", "d"), ("p", "2024_03", "e")]
+    # Hadoop adds a checksum file to each that it writes.
+    assert [m for m in (1, 2, 3) if any(f.endswith(".crc") for f in os.listdir(f"{store}/player=p/month=2024_0{m}"))] == [2]
+
+
 def test_snapshots_are_written_whole(spark, scratch_dir):
     pretty = json.dumps({"games": [{"uuid": "a"}]}, indent=2)
     index = index_rows(spark, ["2024/01", "2024/02"])
