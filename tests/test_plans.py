@@ -96,3 +96,10 @@ def test_better_moves_broadcasts_no_moves_or_scores(spark, scratch_dir):
 
 def test_position_explorer_broadcasts_no_positions(spark, scratch_dir):
     assert uuid_broadcasts(tr.position_explorer(evaluated_game(spark, scratch_dir)[0])) == 0
+
+
+def test_unscored_plies_move_only_to_look_up_their_position(spark, no_broadcasts):
+    games = game(spark, [("me", "g", "me", "x", MOVES), ("me", "h", "me", "x", MOVES)])
+    blocks = re.split(r"\n\(\d+\) ", plan(tr.shared_position_scores(games, scores(spark, [("g", [10, 20])]))))
+    kept = [b for b in blocks if "Join type: LeftOuter" in b]
+    assert any("[position#" in b for b in kept) and not any("move_index#" in b for b in kept)
