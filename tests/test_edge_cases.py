@@ -120,6 +120,14 @@ def test_text_with_awkward_headers_and_comments(spark):
     assert [tuple(p) for p in row.plies] == [("e4", None), ("d5", 598_400), ("exd5", 590_000), ("Qxd5", None)]
 
 
+def test_clock_times_of_any_length_and_a_stray_at_sign(spark):
+    # Made-up game text for the test, with a stray @ between moves.
+    pgn = "1. e4 {[%clk 123:59:59.999]} e5 {[%clk 0:00:00.05]} 2. Nf3 @ Nc6 {[%clk 10:00:01]} 3. Bb5 {[%clk 1:10:00.7]} *"
+    rows = spark.createDataFrame([(pgn,)], "pgn string").select(clocked_line("pgn").alias("plies"))
+    assert [tuple(p) for p in rows.first().plies] == [
+        ("e4", 446_399_999), ("e5", 50), ("Nf3", None), ("Nc6", 36_001_000), ("Bb5", 4_200_700)]
+
+
 def test_payload_text_fields_must_be_text(spark):
     games = ['{"uuid": 5}', '{"time_class": {"a": 1}}', '{"white": {"username": true}}', '{"pgn": ["x"]}',
              '{"uuid": "a", "white": null, "eco": null, "extra": 7}']

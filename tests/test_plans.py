@@ -103,3 +103,8 @@ def test_unscored_plies_move_only_to_look_up_their_position(spark, no_broadcasts
     blocks = re.split(r"\n\(\d+\) ", plan(tr.shared_position_scores(games, scores(spark, [("g", [10, 20])]))))
     kept = [b for b in blocks if "Join type: LeftOuter" in b]
     assert any("[position#" in b for b in kept) and not any("move_index#" in b for b in kept)
+
+
+def test_texts_are_parsed_without_splitting_tokens_or_joining_versions(spark):
+    text = plan(GameViews(game(spark, [("me", "g", "me", "x", MOVES)])).with_text)
+    assert "regexp_extract_all(" in text and "split(" not in text and "bit_xor(" not in text
